@@ -59,7 +59,12 @@ def dedupe_readings(readings: DataFrame, span: Span = SPAN) -> DataFrame:
     non-null value and the city the least normalised tag. Exact repeats
     collapse, and adding a copy of any row changes nothing.
     """
-    latest = _latest_delivery(counting_readings(readings, span))
+    return dedupe_counting(counting_readings(readings, span))
+
+
+def dedupe_counting(rows: DataFrame) -> DataFrame:
+    """The deduplication of rows already filtered and normalised by ``counting_readings``."""
+    latest = _latest_delivery(rows)
     return latest.groupBy(KEY, TIME).agg(
         *[F.max(m).alias(m) for m in MEASURES],
         F.min(CITY).alias(CITY),

@@ -107,10 +107,6 @@ def late_reading_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return panel.late_counts(readings)
 
 
-def _trim_ws(c: str):
-    return F.regexp_replace(F.col(c), r"^\s+|\s+$", "")
-
-
 def station_registry_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current record of each station code: the latest commissioning wins, relocations resolved."""
     stations = read_table(spark, tables_dir, "stations")
@@ -199,3 +195,105 @@ def ingest_feed_payloads(spark: SparkSession, tables_dir: str, out_dir: str | No
 def union_station_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cache-path and feed-path panels appended by column name, tagged by source."""
     return panel.union_series({"cache": cache_panel(spark, tables_dir), "feed": feed_panel(spark, tables_dir)})
+
+
+# DuckDB statements over the landed tables (views named after the tables),
+# stating independently what the queries above return.
+
+_M = MEASURES
+_ON_GRID = (
+    "epoch_us(ts) % 3600000000 = 0 "
+    "AND ts BETWEEN TIMESTAMPTZ '2024-03-01 00:00:00+00' AND TIMESTAMPTZ '2024-04-30 23:00:00+00'"
+)
+_COUNTING_SQL = (
+    "SELECT station_id, ts, "
+    + ", ".join(f"CASE WHEN isnan({m}) THEN NULL ELSE {m} END AS {m}" for m in _M)
+    + f", lower(trim(city)) AS city, received_at FROM panel_readings WHERE {_ON_GRID}"
+)
+DEDUPE_PANEL_READINGS_SQL = (
+    f"WITH c AS ({_COUNTING_SQL}), "
+    "l AS (SELECT *, max(received_at) OVER (PARTITION BY station_id, ts) AS mr FROM c) "
+    "SELECT station_id, ts, "
+    + ", ".join(f"max({m}) AS {m}" for m in _M)
+    + ", min(city) AS city, max(received_at) AS received_at FROM l WHERE received_at = mr GROUP BY station_id, ts"
+)
+HOURLY_GRID_BACKBONE_SQL = (
+    f"WITH d AS ({DEDUPE_PANEL_READINGS_SQL}), "
+    "ids AS (SELECT DISTINCT station_id FROM panel_readings), "
+    "grid AS (SELECT station_id, unnest(generate_series(TIMESTAMPTZ '2024-03-01 00:00:00+00', "
+    "TIMESTAMPTZ '2024-04-30 23:00:00+00', INTERVAL 1 HOUR)) AS ts FROM ids) "
+    "SELECT g.station_id, g.ts, lower(trim(s.city)) AS city, "
+    + ", ".join(f"d.{m}" for m in _M)
+    + " FROM grid g LEFT JOIN d ON d.station_id = g.station_id AND d.ts = g.ts "
+    "LEFT JOIN stations s ON s.station_id = g.station_id"
+)
+PERSISTENCE_ERROR_BY_STATION_SQL = (
+    f"WITH b AS ({HOURLY_GRID_BACKBONE_SQL}), "
+    "g AS (SELECT station_id, ts, pm2_5 AS v, epoch_us(ts) // 3600000000 AS i FROM b), "
+    "n AS (SELECT *, "
+    "last_value(v IGNORE NULLS) OVER w1 AS v0, last_value(CASE WHEN v IS NOT NULL THEN i END IGNORE NULLS) OVER w1 AS i0, "
+    "first_value(v IGNORE NULLS) OVER w2 AS v1, first_value(CASE WHEN v IS NOT NULL THEN i END IGNORE NULLS) OVER w2 AS i1 "
+    "FROM g WINDOW w1 AS (PARTITION BY station_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), "
+    "w2 AS (PARTITION BY station_id ORDER BY ts ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)), "
+    "f AS (SELECT station_id, ts, coalesce(v, CASE WHEN i0 IS NOT NULL AND i1 IS NOT NULL "
+    "THEN v0 + (v1 - v0) * (i - i0) / (i1 - i0) END, v0, v1) AS y FROM n), "
+    "p AS (SELECT station_id, y, lag(y) OVER (PARTITION BY station_id ORDER BY ts) AS pred, "
+    "lag(ts) OVER (PARTITION BY station_id ORDER BY ts) AS pts FROM f) "
+    "SELECT station_id, count(*)::BIGINT AS n, sqrt(avg((pred - y) * (pred - y))) AS rmse, avg(abs(pred - y)) AS mae "
+    "FROM p WHERE pts IS NOT NULL AND y IS NOT NULL AND pred IS NOT NULL GROUP BY station_id"
+)
+PANEL_QUALITY_REPORT_SQL = (
+    "WITH per AS (SELECT station_id, count(*) AS raw_rows, "
+    "count(*) FILTER (WHERE epoch_us(ts) % 3600000000 <> 0) AS off_hour, "
+    "count(*) FILTER (WHERE epoch_us(ts) % 3600000000 = 0 AND NOT (ts BETWEEN TIMESTAMPTZ '2024-03-01 00:00:00+00' "
+    "AND TIMESTAMPTZ '2024-04-30 23:00:00+00')) AS out_of_span, "
+    f"count(DISTINCT ts) FILTER (WHERE {_ON_GRID}) AS hours_present, "
+    "count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(ts) > 86400000000) AS late_rows, "
+    "count(*) FILTER (WHERE pm2_5 IS NULL OR isnan(pm2_5)) AS null_pm25, "
+    "count(*) FILTER (WHERE pm2_5 < 0) AS negative_pm25 FROM panel_readings GROUP BY station_id), "
+    "dist AS (SELECT station_id, count(*) AS d FROM (SELECT DISTINCT * FROM panel_readings) GROUP BY station_id), "
+    f"res AS (SELECT station_id, count(*) AS resent_hours FROM (SELECT station_id, ts FROM panel_readings WHERE {_ON_GRID} "
+    "GROUP BY station_id, ts HAVING count(DISTINCT received_at) > 1) GROUP BY station_id) "
+    "SELECT per.station_id, raw_rows::BIGINT AS raw_rows, (raw_rows - dist.d)::BIGINT AS exact_repeats, off_hour::BIGINT AS off_hour, "
+    "out_of_span::BIGINT AS out_of_span, hours_present::BIGINT AS hours_present, (1464 - hours_present)::BIGINT AS hours_missing, "
+    "coalesce(resent_hours, 0)::BIGINT AS resent_hours, late_rows::BIGINT AS late_rows, null_pm25::BIGINT AS null_pm25, "
+    "negative_pm25::BIGINT AS negative_pm25 FROM per JOIN dist USING (station_id) LEFT JOIN res USING (station_id)"
+)
+LATE_READING_COUNTS_SQL = (
+    "SELECT station_id, DATE '1970-01-01' + CAST(epoch_us(ts) // 86400000000 AS INTEGER) AS day, "
+    "count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(ts) <= 86400000000)::BIGINT AS on_time, "
+    "count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(ts) > 86400000000)::BIGINT AS late, "
+    "max((epoch_us(received_at) - epoch_us(ts)) / 3600000000.0)::DOUBLE AS max_delay_h "
+    f"FROM panel_readings WHERE {_ON_GRID} GROUP BY ALL"
+)
+STATION_REGISTRY_CURRENT_SQL = (
+    "SELECT station_code, station_id, lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) AS city, "
+    "regexp_replace(name, '^\\s+|\\s+$', '', 'g') AS name, lat, lon, coalesce(tz, 'Asia/Ho_Chi_Minh') AS tz, "
+    "elevation_m, opened_at, versions::BIGINT AS versions FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY station_code ORDER BY opened_at DESC, station_id DESC) AS rn, "
+    "count(*) OVER (PARTITION BY station_code) AS versions FROM stations) WHERE rn = 1"
+)
+VERDICT_SQL = (
+    "CASE WHEN status <> 200 THEN 'failed_status' "
+    "WHEN body IS NULL OR regexp_full_match(body, '\\s*') THEN 'empty_body' "
+    "WHEN NOT json_valid(body) OR json_type(body) <> 'OBJECT' OR json_type(body, '$.hourly') IS DISTINCT FROM 'OBJECT' THEN 'malformed' "
+    "WHEN json_type(body, '$.hourly.time') IS DISTINCT FROM 'ARRAY' THEN 'missing_time' "
+    "WHEN len(list_filter(json_keys(body, '$.hourly'), lambda k: k <> 'time' AND json_type(json_extract(body, '$.hourly'), '$.\"' || k || '\"') = 'ARRAY' "
+    "AND json_array_length(json_extract(body, '$.hourly'), '$.\"' || k || '\"') <> json_array_length(body, '$.hourly.time'))) > 0 "
+    "THEN 'unequal_lengths' ELSE 'ok' END"
+)
+VALIDATE_PAYLOADS_SQL = (
+    f"WITH v AS (SELECT *, {VERDICT_SQL} AS verdict FROM feed_payloads) "
+    "SELECT payload_id, station_id, feed, verdict, "
+    "CASE WHEN verdict = 'ok' THEN json_array_length(body, '$.hourly.time') END::INTEGER AS n_times, "
+    "CASE WHEN verdict = 'ok' THEN len(list_filter(json_keys(body, '$.hourly'), lambda k: k <> 'time' AND "
+    "json_type(json_extract(body, '$.hourly'), '$.\"' || k || '\"') = 'ARRAY')) END::INTEGER AS n_vars FROM v"
+)
+REQUEST_ATTEMPT_SUMMARY_SQL = (
+    f"WITH v AS (SELECT *, {VERDICT_SQL} AS verdict FROM feed_payloads) "
+    "SELECT station_id, feed, window_start, window_end, count(*)::BIGINT AS attempts, "
+    "count(*) FILTER (WHERE status <> 200)::BIGINT AS failed, "
+    "count(*) FILTER (WHERE status = 200 AND verdict <> 'ok')::BIGINT AS invalid, "
+    "min(requested_at) AS first_at, max(requested_at) AS last_at, bool_or(verdict = 'ok') AS landed "
+    "FROM v GROUP BY ALL"
+)
