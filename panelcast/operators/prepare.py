@@ -76,15 +76,28 @@ def collect_vocabulary(table: DataFrame, reference: str | None, key: str = CITY)
     return Vocabulary(key, reference, tuple(r[0] for r in rows))
 
 
-def chronological_split(
-    rows: DataFrame, train_ratio: float = 0.70, val_ratio: float = 0.15, hours_bound: int | None = None
-) -> DataFrame:
-    """Rank rows by (ts, station_id) across the panel and cut at floor(n*train) and floor(n*(train+val)).
+def rank_within_hour(rows: DataFrame) -> DataFrame:
+    """Each row's 0-based rank among its hour's rows by station, and its hour's row count.
 
-    ``hours_bound`` is a proven upper bound on the distinct hours (the grid's
-    length); below the limit the small offsets table is broadcast.
+    One shuffle by hour; an hour holds one row per station at most.
     """
-    per_hour = rows.groupBy(TIME).agg(F.count(F.lit(1)).alias("_c"))
+    hour = Window.partitionBy(TIME)
+    return rows.select(
+        "*",
+        (F.row_number().over(hour.orderBy(KEY)) - 1).alias("_in_hour"),
+        F.count(F.lit(1)).over(hour).alias("_c"),
+    )
+
+
+def assign_split(ranked: DataFrame, train_ratio: float = 0.70, val_ratio: float = 0.15, hours_bound: int | None = None) -> DataFrame:
+    """Global rank and split of rows ranked by ``rank_within_hour``.
+
+    The per-hour counts (one row per distinct hour) pass through a global
+    window for their running offsets. ``hours_bound`` is a proven upper bound
+    on the distinct hours (the grid's length); below the limit the offsets
+    table is broadcast. ``ranked`` is read twice, so callers cache it.
+    """
+    per_hour = ranked.groupBy(TIME).agg(F.first("_c").alias("_c"))
     before = Window.orderBy(TIME).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_hour.select(
         TIME,
@@ -93,31 +106,50 @@ def chronological_split(
     )
     if hours_bound is not None and hours_bound <= BROADCAST_HOURS_LIMIT:
         offsets = F.broadcast(offsets)
-    within_hour = F.row_number().over(Window.partitionBy(TIME).orderBy(KEY)) - 1
-    ranked = rows.join(offsets, TIME).withColumn("rank", (F.col("_start") + within_hour).cast("bigint"))
+    out = ranked.join(offsets, TIME).withColumn("rank", (F.col("_start") + F.col("_in_hour")).cast("bigint"))
     cut1 = F.floor(F.col("_n").cast("double") * F.lit(float(train_ratio)))
     cut2 = F.floor(F.col("_n").cast("double") * F.lit(float(train_ratio + val_ratio)))
     split = F.when(F.col("rank") < cut1, F.lit("train")).when(F.col("rank") < cut2, F.lit("val")).otherwise(F.lit("test"))
-    return ranked.withColumn("split", split).drop("_start", "_n")
+    return out.withColumn("split", split).drop("_start", "_n", "_c", "_in_hour")
+
+
+def chronological_split(
+    rows: DataFrame, train_ratio: float = 0.70, val_ratio: float = 0.15, hours_bound: int | None = None
+) -> DataFrame:
+    """Rank rows by (ts, station_id) across the panel and cut at floor(n*train) and floor(n*(train+val)).
+
+    Both products are computed in binary double precision.
+    """
+    return assign_split(rank_within_hour(rows), train_ratio, val_ratio, hours_bound)
 
 
 def zscore_fit(frame: DataFrame, columns: list[str], target: str = TARGET, floor: float = SCALER_STD_FLOOR) -> DataFrame:
     """Mean and floored sample standard deviation of each column and the target, train rows only.
 
-    One aggregation pass; the result has one row per column, the target last
+    The columns are summarised as one vector with MLlib's Summarizer: a
+    numerically stable mean and unbiased variance per element, partially
+    aggregated per task. The result has one row per column, the target last
     with position -1.
     """
-    train = frame.filter(F.col("split") == "train")
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
     names = list(columns) + [target]
-    aggs = []
-    for i, c in enumerate(names):
-        aggs += [F.avg(c).alias(f"m{i}"), F.stddev_samp(c).alias(f"s{i}")]
-    wide = train.agg(*aggs)
-    entries = []
-    for i, c in enumerate(names):
-        position = -1 if c == target and i == len(names) - 1 else i
-        entries.append(F.struct(F.lit(c).alias("column"), F.lit(position).alias("position"), F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("std")))
-    long = wide.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
+    vec = array_to_vector(F.array(*[F.col(c).cast("double") for c in names]))
+    train = frame.filter(F.col("split") == "train")
+    summary = train.select(Summarizer.metrics("mean", "variance").summary(vec).alias("_s")).select(
+        vector_to_array("_s.mean").alias("_m"), vector_to_array("_s.variance").alias("_v")
+    )
+    entries = [
+        F.struct(
+            F.lit(c).alias("column"),
+            F.lit(-1 if i == len(names) - 1 else i).alias("position"),
+            F.col("_m")[i].alias("mean"),
+            F.sqrt(F.col("_v")[i]).alias("std"),
+        )
+        for i, c in enumerate(names)
+    ]
+    long = summary.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
     return long.select(
         "column",
         F.col("position").cast("int").alias("position"),

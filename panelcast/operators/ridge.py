@@ -2,7 +2,7 @@
 
 Squared loss and its gradient depend on the data only through the Gram matrix
 ``G = Z'Z`` of ``Z = [X, 1, y]``. One Spark pass computes a partial ``G`` per
-task with NumPy over Arrow batches and sums them cell by cell in a shuffle;
+task with NumPy over Arrow batches and sums them as vectors in a shuffle;
 everything after that (exact solve, loss, gradient, descent epochs) works on
 matrices of side d + 2, whatever the number of rows.
 """
@@ -13,36 +13,41 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-GRAM_CELL = T.StructType(
-    [
-        T.StructField("group", T.StringType()),
-        T.StructField("cell", T.IntegerType()),
-        T.StructField("value", T.DoubleType()),
-    ]
-)
+PARTIAL_GRAM = T.StructType([T.StructField("group", T.StringType()), T.StructField("gram", T.ArrayType(T.DoubleType()))])
 
 
 def _partial_grams(x_col: str, y_col: str, group_col: str | None, d: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per task: one summed Gram matrix per group, from Arrow batches without per-row Python."""
+    import pyarrow as pa
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc: dict[str, np.ndarray] = {}
-        for pdf in batches:
-            if pdf.empty:
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
                 continue
-            groups = pdf[group_col].astype(str) if group_col else pd.Series(["all"] * len(pdf), index=pdf.index)
-            for g, idx in groups.groupby(groups).groups.items():
-                part = pdf.loc[idx]
-                x = np.vstack(part[x_col].to_numpy()).astype(np.float64).reshape(len(part), d)
-                z = np.hstack([x, np.ones((len(part), 1)), part[y_col].to_numpy(np.float64).reshape(-1, 1)])
-                gram = z.T @ z
-                acc[g] = acc[g] + gram if g in acc else gram
-        for g, gram in acc.items():
-            flat = gram.ravel()
-            yield pd.DataFrame({"group": g, "cell": np.arange(flat.size, dtype=np.int32), "value": flat})
+            x = batch.column(x_col).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(n, d)
+            y = batch.column(y_col).to_numpy(zero_copy_only=False).astype(np.float64)
+            z = np.hstack([x, np.ones((n, 1)), y.reshape(-1, 1)])
+            groups = np.array(batch.column(group_col).to_pylist(), dtype=object) if group_col else np.full(n, "all", dtype=object)
+            order = np.argsort(groups, kind="stable")
+            groups, z = groups[order], z[order]
+            bounds = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1], True])
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                part = z[a:b]
+                gram = part.T @ part
+                key = groups[a]
+                acc[key] = acc[key] + gram if key in acc else gram
+        if acc:
+            keys = list(acc)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys, pa.string()), pa.array([acc[k].ravel() for k in keys], pa.list_(pa.float64()))],
+                names=["group", "gram"],
+            )
 
     return run
 
@@ -88,20 +93,21 @@ class Gram:
 def gram_by_group(frame: DataFrame, d: int, x_col: str = "x_scaled", y_col: str = "y_scaled", group_col: str | None = "split") -> dict[str, Gram]:
     """One Gram matrix per value of ``group_col`` (or one for all rows), in one pass.
 
-    Each task returns at most (d + 2)^2 cells per group; the cells are summed
-    by a shuffle, so the driver receives only the final matrices.
+    Each task folds its rows into one partial matrix per group (NumPy over
+    Arrow batches); MLlib's Summarizer then sums the partial matrices as
+    vectors with map-side combining, so no group is ever gathered in one task
+    and the driver receives only the final (d + 2)^2 values per group.
     """
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
     cols = [x_col, y_col] + ([group_col] if group_col else [])
-    cells = frame.select(*cols).mapInPandas(_partial_grams(x_col, y_col, group_col, d), GRAM_CELL)
-    summed = cells.groupBy("group", "cell").agg(F.sum("value").alias("value"))
-    per_group = summed.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("cell", "value"))).alias("cells"))
+    parts = frame.select(*cols).mapInArrow(_partial_grams(x_col, y_col, group_col, d), PARTIAL_GRAM)
+    summed = parts.groupBy("group").agg(Summarizer.sum(array_to_vector("gram")).alias("_s"))
     side = d + 2
     out: dict[str, Gram] = {}
-    for r in per_group.collect():
-        m = np.zeros(side * side)
-        idx = np.fromiter((c[0] for c in r["cells"]), dtype=np.int64)
-        m[idx] = np.fromiter((c[1] for c in r["cells"]), dtype=np.float64)
-        out[r["group"]] = Gram(m.reshape(side, side))
+    for r in summed.select("group", vector_to_array("_s").alias("gram")).collect():
+        out[r["group"]] = Gram(np.asarray(r["gram"], dtype=np.float64).reshape(side, side))
     return out
 
 

@@ -72,13 +72,31 @@ def write_diagnostics(spark: SparkSession, tables: dict[str, DataFrame], folder:
 
 def export_diagnostics(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every diagnostic table (loss curve, residual fits, histogram, density, hexbin,
-    weights, recent alerts, trend) in one job; returns the manifest of what was written."""
+    weights, recent alerts, trend) in one job; returns the manifest of what was written.
+
+    The forecast pairs behind five of the tables are computed once and cached
+    for the job.
+    """
+    from pyspark import StorageLevel
+
     from panelcast.plans.training import learning_curve
 
     folder = out_dir or job_folder(spark, "export_diagnostics", tables_dir)
-    tables = {"learning_curve": learning_curve(spark, tables_dir)}
-    tables.update({name: fn(spark, tables_dir) for name, fn in DIAGNOSTICS.items()})
-    return write_diagnostics(spark, tables, folder)
+    shared = pairs(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    tables = {
+        "learning_curve": learning_curve(spark, tables_dir),
+        "residual_normal_fit": diagnostics.normal_fit(shared),
+        "residual_histogram": diagnostics.histogram(shared),
+        "residual_kde": diagnostics.kde(shared),
+        "actual_vs_predicted_hexbin": diagnostics.hexbin(shared),
+        "top_feature_weights": top_feature_weights(spark, tables_dir),
+        "recent_alert_window": recent_alert_window(spark, tables_dir),
+        "residual_lowess": diagnostics.lowess(shared),
+    }
+    try:
+        return write_diagnostics(spark, tables, folder)
+    finally:
+        shared.unpersist()
 
 
 # DuckDB statement over the landed tables, stating independently what

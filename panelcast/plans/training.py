@@ -1,8 +1,8 @@
 """Preparation and training jobs.
 
-The prepared table (complete rows, chronological split, dummies) is persisted
-once per job because three actions read it: the scaler fit, the Gram pass and
-the returned rows. Only small summaries reach the driver: the dummy
+The complete feature rows, ranked within their hour, are cached once per job
+because several actions read them: the split's hour counts, the scaler fit,
+the Gram pass and the returned rows. Only small summaries reach the driver: the dummy
 vocabulary, the scaler statistics and the Gram matrices.
 """
 
@@ -78,6 +78,19 @@ class Prepared:
         )
 
 
+def station_city_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The city key of every station of the panel, as the feature table carries it.
+
+    The feature table holds every grid hour of every station in the readings,
+    with the station's normalised city, so its distinct cities are those of
+    the distinct stations; this avoids computing the feature windows.
+    """
+    from panelcast.operators.panel import station_cities
+
+    ids = read_table(spark, tables_dir, "panel_readings").select(KEY).distinct()
+    return ids.join(station_cities(read_table(spark, tables_dir, "stations")), KEY, "left").select(CITY)
+
+
 def complete_feature_rows(spark: SparkSession, tables_dir: str, spec: FeatureSpec = SPEC) -> DataFrame:
     return prepare.complete_rows(feature_table(spark, tables_dir, spec), model_feature_columns(spec))
 
@@ -91,12 +104,14 @@ def prepare_data(
     val_ratio: float = 0.15,
 ) -> Prepared:
     feats = feature_table(spark, tables_dir, spec)
-    vocab_table = prepare.city_vocabulary_table(feats, reference)
+    vocab_table = prepare.city_vocabulary_table(station_city_keys(spark, tables_dir), reference)
     vocabulary = prepare.collect_vocabulary(vocab_table, reference)
     names = model_feature_columns(spec)
-    complete = prepare.complete_rows(feats, names)
-    split = prepare.chronological_split(complete, train_ratio, val_ratio, hours_bound=Span().hours)
-    frame = _persist_latest(split.withColumns(vocabulary.dummies()))
+    # Cached once: the split reads the ranked rows twice, and the scaler fit,
+    # the Gram pass and the returned rows all read the split.
+    ranked = _persist_latest(prepare.rank_within_hour(prepare.complete_rows(feats, names)))
+    split = prepare.assign_split(ranked, train_ratio, val_ratio, hours_bound=Span().hours)
+    frame = split.withColumns(vocabulary.dummies())
     stats = prepare.zscore_fit(frame, names + vocabulary.columns)
     scaler = Scaler.from_table(stats)
     stats_df = spark.createDataFrame(
@@ -120,12 +135,12 @@ def select_feature_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def one_hot_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The city dummy vocabulary, leaving out the reference city."""
-    return prepare.city_vocabulary_table(feature_table(spark, tables_dir), DEFAULT_REFERENCE_CITY)
+    return prepare.city_vocabulary_table(station_city_keys(spark, tables_dir), DEFAULT_REFERENCE_CITY)
 
 
 def chronological_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train, validation and test by time across the whole panel, 70/15/15."""
-    keys = complete_feature_rows(spark, tables_dir).select(KEY, TIME)
+    keys = _persist_latest(complete_feature_rows(spark, tables_dir).select(KEY, TIME))
     return prepare.chronological_split(keys, 0.70, 0.15, hours_bound=Span().hours).select(KEY, TIME, "rank", "split")
 
 
