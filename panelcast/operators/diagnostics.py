@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -152,8 +154,9 @@ def lowess(pairs: DataFrame, group: str = "model", frac: float = 0.2, iterations
     Fitting at every point is quadratic, so the curve is fitted at up to
     ``anchors`` anchor points per group (approximate quantiles of the
     prediction) and interpolated between them. Each anchor's radius is the
-    distance to its nearest ``frac`` share of predictions (approximate
-    percentile); points get tricube weights. Each robustness pass reweights
+    half-width of the narrowest interval around it that holds a ``frac``
+    share of the predictions, read from a 1001-point quantile sketch per
+    group; points get tricube weights. Each robustness pass reweights
     points by the bisquare of their residual from the curve over six times
     the median absolute residual; that weight is computed once per point.
     Output: one row per (group, anchor).
@@ -165,22 +168,29 @@ def lowess(pairs: DataFrame, group: str = "model", frac: float = 0.2, iterations
     from pyspark import StorageLevel
 
     pts = pairs.select(group, F.col("pred").alias("_x"), _e().alias("_r")).persist(StorageLevel.MEMORY_AND_DISK)
-    qs = [i / (anchors - 1) for i in range(anchors)]
-    anchor_tab = _small(pts.groupBy(group).agg(F.array_distinct(F.percentile_approx("_x", qs, 10000)).alias("_a")))
+    qs = [i / 1000 for i in range(1001)]
+    sketch = pts.groupBy(group).agg(F.percentile_approx("_x", qs, 10000).alias("_q")).collect()
+    anchor_rows = []
+    for row in sketch:
+        grid = np.asarray(row["_q"], dtype=float)
+        picks = np.unique(grid[np.linspace(0, len(grid) - 1, anchors).round().astype(int)])
+        anchor_rows.append((row[group], [(float(a), _radius(grid, float(a), frac)) for a in picks]))
+    key_type = pairs.schema[group].dataType.simpleString()
+    anchor_tab = pairs.sparkSession.createDataFrame(anchor_rows, f"{group} {key_type}, _a array<struct<x: double, h: double>>")
 
     def spread(weighted: DataFrame) -> DataFrame:
-        return weighted.join(anchor_tab, group).select(group, "_x", "_r", "_d", F.posexplode("_a").alias("anchor", "_ax"))
+        return weighted.join(anchor_tab, group).select(group, "_x", "_r", "_d", F.posexplode("_a").alias("anchor", "_ah")).select(
+            group, "_x", "_r", "_d", "anchor", F.col("_ah.x").alias("_ax"), F.col("_ah.h").alias("_h")
+        )
 
     weighted = pts.withColumn("_d", F.lit(1.0))
     dist = F.abs(F.col("_x") - F.col("_ax"))
-    radius = _small(
-        spread(weighted).groupBy(group, "anchor").agg(F.percentile_approx(dist, F.lit(frac), 1000).alias("_h"))
-    )
     previous = None
     for it in range(iterations + 1):
-        frame = spread(weighted).join(radius, [group, "anchor"])
+        frame = spread(weighted)
         u = F.when(F.col("_h") > 0, dist / F.col("_h")).otherwise(F.lit(0.0))
-        w = F.when(u < 1, F.pow(F.lit(1.0) - F.pow(u, 3), 3)).otherwise(F.lit(0.0)) * F.col("_d")
+        t = F.lit(1.0) - u * u * u
+        w = F.when(u < 1, t * t * t).otherwise(F.lit(0.0)) * F.col("_d")
         sums = frame.select(group, "anchor", "_ax", w.alias("_w"), "_x", "_r").groupBy(group, "anchor").agg(
             F.first("_ax").alias("x"),
             F.sum("_w").alias("s0"),
@@ -214,6 +224,25 @@ def lowess(pairs: DataFrame, group: str = "model", frac: float = 0.2, iterations
     raise AssertionError("unreachable")
 
 
+def _radius(grid: np.ndarray, a: float, frac: float) -> float:
+    """Smallest d with a ``frac`` share of the sketched distribution inside [a - d, a + d]."""
+    cdf = np.linspace(0.0, 1.0, len(grid))
+
+    def share(d: float) -> float:
+        return float(np.interp(a + d, grid, cdf) - np.interp(a - d, grid, cdf))
+
+    lo, hi = 0.0, float(max(grid[-1] - a, a - grid[0], 0.0))
+    if hi == 0.0:
+        return 0.0
+    for _ in range(60):
+        mid = (lo + hi) / 2
+        if share(mid) >= frac:
+            hi = mid
+        else:
+            lo = mid
+    return hi
+
+
 def _small(df: DataFrame) -> DataFrame:
     """Materialise a table of bounded size (anchors times groups) as a local one."""
     return df.sparkSession.createDataFrame(df.collect(), df.schema)

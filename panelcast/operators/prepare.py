@@ -8,6 +8,7 @@ partitioned by hour.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -158,6 +159,24 @@ def zscore_fit(frame: DataFrame, columns: list[str], target: str = TARGET, floor
     )
 
 
+def fit_scaler(frame: DataFrame, columns: list[str], target: str = TARGET, floor: float = SCALER_STD_FLOOR) -> "Scaler":
+    """The statistics of ``zscore_fit`` as a Scaler, from one Summarizer pass."""
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    names = list(columns) + [target]
+    vec = array_to_vector(F.array(*[F.col(c).cast("double") for c in names]))
+    train = frame.filter(F.col("split") == "train")
+    row = train.select(Summarizer.metrics("mean", "variance").summary(vec).alias("_s")).select(
+        vector_to_array("_s.mean").alias("m"), vector_to_array("_s.variance").alias("v")
+    ).first()
+    if row is None or row["m"] is None:
+        raise ValueError("no training rows to fit the scaler on")
+    stds = [max(math.sqrt(v) if v is not None and v > 0 else 0.0, floor) for v in row["v"]]
+    means = [float(m) for m in row["m"]]
+    return Scaler(tuple(columns), tuple(means[:-1]), tuple(stds[:-1]), target, means[-1], stds[-1])
+
+
 @dataclass(frozen=True)
 class Scaler:
     """Fitted statistics: feature columns in position order, and the target's."""

@@ -112,8 +112,7 @@ def prepare_data(
     ranked = _persist_latest(prepare.rank_within_hour(prepare.complete_rows(feats, names)))
     split = prepare.assign_split(ranked, train_ratio, val_ratio, hours_bound=Span().hours)
     frame = split.withColumns(vocabulary.dummies())
-    stats = prepare.zscore_fit(frame, names + vocabulary.columns)
-    scaler = Scaler.from_table(stats)
+    scaler = prepare.fit_scaler(frame, names + vocabulary.columns)
     stats_df = spark.createDataFrame(
         [(c, i, m, s) for i, (c, m, s) in enumerate(zip(scaler.columns, scaler.means, scaler.stds))]
         + [(scaler.target, -1, scaler.target_mean, scaler.target_std)],
