@@ -27,8 +27,9 @@ def on_whole_hour(ts: Column | str) -> Column:
 
 
 def within(ts: Column | str, start_micros: int, end_micros: int) -> Column:
-    m = micros(ts)
-    return (m >= F.lit(start_micros)) & (m <= F.lit(end_micros))
+    """start <= ts <= end; compared as timestamps so the filter reaches the Parquet scan."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return (col >= ts_literal(start_micros)) & (col <= ts_literal(end_micros))
 
 
 def utc_date(ts: Column | str) -> Column:
