@@ -135,3 +135,43 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(tables_dir, name))
+
+
+def read_panel_csv(spark: SparkSession, paths: str | list[str], timestamp_format: str = "yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX") -> DataFrame:
+    """Read a CSV panel cache with a header and offset-bearing timestamps (2023-01-01 00:00:00+07:00,
+    optionally with microseconds).
+
+    The declared schema is applied, so no inference pass runs and a column
+    of the wrong type fails the read. A missing file is an error.
+    """
+    from pyspark.sql import functions as F
+
+    text = T.StructType([T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.TimestampType) else f.dataType) for f in PANEL_READINGS.fields])
+    raw = (
+        spark.read.schema(text)
+        .option("header", True)
+        .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(paths)
+    )
+    out = raw
+    for f in PANEL_READINGS.fields:
+        if isinstance(f.dataType, T.TimestampType):
+            out = out.withColumn(f.name, F.to_timestamp(F.col(f.name), timestamp_format))
+    return out.select(*[f.name for f in PANEL_READINGS.fields])
+
+
+def write_panel_csv(df: DataFrame, path: str, by: list[str] | None = None) -> None:
+    """Write panel rows as CSV with a header and offset-bearing timestamps, replacing the partitions written."""
+    writer = (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSSXXX")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+    if by:
+        writer = writer.partitionBy(*by)
+    writer.csv(path)
