@@ -140,27 +140,18 @@ def interpolate_linear(grid: DataFrame, columns: tuple[str, ...] = MEASURES) ->
     holds only on a complete grid.
     """
     fwd, bwd = _neighbour_windows()
-    idx = F.floor(F.unix_micros(F.col(TIME)) / F.lit(HOUR_MICROS))
-    keep = [c for c in grid.columns]
-    df = grid.withColumn("_i", idx)
-    nxt = []
-    for c in columns:
-        present = F.col(c).isNotNull()
-        nxt += [
-            F.last(c, ignorenulls=True).over(bwd).alias(f"_nv_{c}"),
-            F.last(F.when(present, F.col("_i")), ignorenulls=True).over(bwd).alias(f"_ni_{c}"),
-        ]
-    df = df.select(*keep, "_i", *nxt)
-    filled = []
-    for c in columns:
-        present = F.col(c).isNotNull()
-        v0 = F.last(c, ignorenulls=True).over(fwd)
-        i0 = F.last(F.when(present, F.col("_i")), ignorenulls=True).over(fwd)
-        v1, i1, i = F.col(f"_nv_{c}"), F.col(f"_ni_{c}"), F.col("_i")
+    i = F.floor(F.unix_micros(F.col(TIME)) / F.lit(HOUR_MICROS))
+    out = []
+    for c in grid.columns:
+        if c not in columns:
+            out.append(F.col(c))
+            continue
+        at = F.when(F.col(c).isNotNull(), i)
+        v0, i0 = F.last(c, ignorenulls=True).over(fwd), F.last(at, ignorenulls=True).over(fwd)
+        v1, i1 = F.last(c, ignorenulls=True).over(bwd), F.last(at, ignorenulls=True).over(bwd)
         line = v0 + (v1 - v0) * (i - i0) / (i1 - i0)
-        filled.append(F.coalesce(F.col(c), F.when(i0.isNotNull() & i1.isNotNull(), line), v0, v1).alias(c))
-    fixed = [c for c in keep if c not in columns]
-    return df.select(*fixed, *filled).select(*grid.columns)
+        out.append(F.coalesce(F.col(c), F.when(i0.isNotNull() & i1.isNotNull(), line), v0, v1).alias(c))
+    return grid.select(*out)
 
 
 def fill_carry(grid: DataFrame, columns: tuple[str, ...] = MEASURES) -> DataFrame:
