@@ -133,7 +133,7 @@ def select_feature_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_hot_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The city dummy vocabulary, leaving out the reference city."""
+    """The city dummy vocabulary, leaving out the baseline city (lacvien by default)."""
     return prepare.city_vocabulary_table(station_city_keys(spark, tables_dir), DEFAULT_REFERENCE_CITY)
 
 
