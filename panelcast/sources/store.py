@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for stored tables and checkpoints.
 
@@ -25,12 +28,12 @@ def shared_root(spark: SparkSession) -> str:
     not visible to executors.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(sc.applicationId)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="panelcast-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        # spark.checkpoint.dir cannot change at run time; remember this session's folder.
+        root = _LOCAL_ROOTS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="panelcast-"))
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(os.path.join(root, "lineage"))
     return root

@@ -42,3 +42,50 @@ def test_scaler_and_model_round_trip(spark, sf0001, scratch_dir):
     data = p.model_data()
     diff = data.select((model.predict() - direct.predict()).alias("d")).agg(F.max(F.abs("d"))).first()[0]
     assert diff == pytest.approx(0.0, abs=0.0)
+
+
+class _Conf:
+    def get(self, key, default=None):
+        return default
+
+
+class _Context:
+    master = "local[2]"
+    applicationId = "app-test-fallback"
+
+    def __init__(self):
+        self.dir = None
+
+    def getCheckpointDir(self):
+        return self.dir
+
+    def setCheckpointDir(self, path):
+        self.dir = path
+
+
+class _Session:
+    """Stands in for a local session started without spark.checkpoint.dir."""
+
+    def __init__(self):
+        self.conf = _Conf()
+        self.sparkContext = _Context()
+
+
+def test_local_session_without_checkpoint_dir_gets_one_private_folder():
+    from panelcast.sources.store import job_folder, shared_root
+
+    session = _Session()
+    first = shared_root(session)
+    assert shared_root(session) == first and os.path.isdir(first)
+    assert session.sparkContext.dir.startswith(first)
+    assert job_folder(session, "load_panel_cache", "/data/sf0.01").startswith(first)
+
+
+def test_cluster_session_without_checkpoint_dir_is_an_error():
+    from panelcast.sources.store import shared_root
+
+    session = _Session()
+    session.sparkContext.master = "spark://cluster:7077"
+    session.sparkContext.applicationId = "app-test-cluster"
+    with pytest.raises(RuntimeError):
+        shared_root(session)
