@@ -138,13 +138,26 @@ class Encoder:
         probe = "Probe one, two\n\tthree. ésta 4 x "
         self.splits_words = self.plain(probe) == b"".join(self.plain(w.decode()) for w in probe.encode().split()) == self.plain(probe.replace(" ", "  "))
 
+        # ASCII letters need no normalizing but lower case, in tokenizers where these examples say so
+        self.tails = {t.encode(): self.plain(t) for t in ".,"}
+        examples = ("Probe", "unheardofly,", "thanedble.", "X", "s.")
+        self.plain_letters = self.splits_words and all(self.pieces(w.encode()) == self.plain(w) for w in examples)
+
     def pack(self, ids: list[int]) -> bytes:
         return np.array(ids, dtype=f"<u{self.width}").tobytes()
 
     def plain(self, text: str) -> bytes:
         return self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def pieces(self, word: bytes) -> bytes | None:
+        """The ids of a word of plain letters, maybe with a full stop or comma, straight from the model."""
+        stem, tail = (word[:-1], self.tails[word[-1:]]) if word[-1:] in self.tails else (word, b"")
+        return self.pack([t.id for t in self.tokenizer.model.tokenize(stem.lower().decode())]) + tail if stem.isalpha() else None
+
     def learn(self, words: list[bytes]) -> None:
+        if self.plain_letters:
+            self.known.update((w, ids) for w in words if (ids := self.pieces(w)) is not None)
+            words = [w for w in words if w not in self.known]
         for i in range(0, len(words), 4096):
             part = words[i : i + 4096]
             encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
