@@ -119,10 +119,12 @@ def _time_slot(finish: Column, slots: int) -> Column:
 
 def take_mix(docs: DataFrame, folder: str, **options: object) -> DataFrame:
     """The rows of ``docs`` that the mix takes, each as often as it is taken, with all their columns."""
-    plan = mix_sources(docs, folder, **options).filter("copies > 0").select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_hash").alias("_hash"), F.col("copies").alias("_copies"))
     key, text, source = (options.get(k, v) for k, v in (("key", "doc_id"), ("text", "text"), ("source", "source")))
-    same = docs[key].eqNullSafe(plan["_id"]) & docs[source].eqNullSafe(plan["_source"]) & (F.xxhash64(docs[text]) == plan["_hash"])
-    return docs.join(plan, same).withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)
+    each = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
+    taken = mix_sources(docs, folder, **options).filter("copies > 0").select("doc_id", "source", "text_hash", each).select(F.struct("*").alias("taken"))
+    of = taken["taken"]
+    same = docs[key].eqNullSafe(of["doc_id"]) & docs[source].eqNullSafe(of["source"]) & (F.xxhash64(docs[text]) == of["text_hash"])
+    return docs.join(taken, same).select(*[docs[c] for c in docs.columns])
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
