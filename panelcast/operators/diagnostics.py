@@ -85,13 +85,13 @@ def kde(pairs: DataFrame, group: str = "model", points: int = 200) -> DataFrame:
     k = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k")
     spread = rows.select(group, "_e", "_lo", "_hi", "_h", k)
     x = F.col("_lo") + F.col("k") * (F.col("_hi") - F.col("_lo")) / F.lit(float(points - 1))
-    z = (x - F.col("_e")) / F.col("_h")
+    h = F.nullif(F.col("_h"), F.lit(0.0))  # equal values have no density
+    z = (x - F.col("_e")) / h
     sums = spread.groupBy(group, "k").agg(F.sum(F.exp(-(z * z) / F.lit(2.0))).alias("_s"))
     out = sums.join(stats, group)
     x_out = F.col("_lo") + F.col("k") * (F.col("_hi") - F.col("_lo")) / F.lit(float(points - 1))
-    bad = F.col("_h").isNull() | (F.col("_h") == 0)
-    dens = F.col("_s") / (F.col("_n") * F.col("_h") * F.lit(SQRT_2PI))
-    return out.select(group, F.col("k").cast("int").alias("k"), x_out.alias("x"), F.when(bad, F.lit(None)).otherwise(dens).alias("density"))
+    dens = F.col("_s") / (F.col("_n") * h * F.lit(SQRT_2PI))
+    return out.select(group, F.col("k").cast("int").alias("k"), x_out.alias("x"), dens.alias("density"))
 
 
 def hexbin(pairs: DataFrame, group: str = "model", nx: int = 60) -> DataFrame:

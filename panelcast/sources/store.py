@@ -8,6 +8,7 @@ fresh private folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import tempfile
@@ -43,7 +44,9 @@ def job_folder(spark: SparkSession, job: str, source: str | None = None) -> str:
     """Folder of one job's stored tables, kept apart per input folder."""
     parts = [shared_root(spark), "panelcast", job]
     if source:
-        parts.append(re.sub(r"[^A-Za-z0-9_.-]+", "_", os.path.basename(os.path.normpath(source))))
+        whole = source if "://" in source else os.path.abspath(source)
+        name = re.sub(r"[^A-Za-z0-9_.-]+", "_", os.path.basename(os.path.normpath(source)))
+        parts.append(f"{name}-{hashlib.sha256(whole.rstrip('/').encode()).hexdigest()[:16]}")
     return os.path.join(*parts)
 
 

@@ -93,3 +93,8 @@ def test_lowess_recovers_a_trend(spark):
     out = diagnostics.lowess(df).orderBy("anchor").collect()
     for r in out[2:-2]:
         assert r.fit == pytest.approx(0.5 * r.x - 2, abs=0.3)
+
+
+def test_kde_of_equal_residuals_has_no_density(spark):
+    out = diagnostics.kde(_pairs(spark, [1] * 5, [2] * 5)).collect()
+    assert len(out) == 200 and all(r.density is None for r in out)

@@ -89,3 +89,10 @@ def test_cluster_session_without_checkpoint_dir_is_an_error():
     session.sparkContext.applicationId = "app-test-cluster"
     with pytest.raises(RuntimeError):
         shared_root(session)
+
+
+def test_inputs_with_one_last_name_have_stores_of_their_own(spark):
+    from panelcast.sources.store import job_folder
+
+    assert job_folder(spark, "job", "/a/tables") != job_folder(spark, "job", "/b/tables")
+    assert job_folder(spark, "job", "/a/tables/") == job_folder(spark, "job", "/a/tables")
