@@ -1,14 +1,15 @@
 """Web archives packaged as ZIP files: writing, and reading by range.
 
-A package holds WARC records in one stored (uncompressed) member and an index
-of them in another. A reader needs the end of the file, its central directory
-and the index; from there every record can be read by its byte range, so a
-large package is read by many tasks and never unpacked.
+A package holds WARC records in one stored member, each record compressed by
+itself, and an index of them in another. A reader needs the end of the file,
+its central directory and the index; from there every record can be read by its
+byte range, so a large package is read by many tasks and never unpacked.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
 import json
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.runs import run_folder, stored
 
-RECORDS, INDEX = "archive/data.warc", "indexes/index.cdxj"
-#: About how many bytes of records one read fetches.
+RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
+#: About how many bytes of records, once decompressed, one read fetches.
 BLOCK_BYTES = 8_000_000
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
 
@@ -129,13 +130,14 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
                     package = zipfile.ZipFile(out, "w", zipfile.ZIP_STORED)
                     data = package.open(RECORDS, "w", force_zip64=True)
                 record = warc_record(**row)
-                data.write(record)
-                entries.append((at, len(record)))
-                at += len(record)
+                packed = gzip.compress(record, mtime=0)
+                data.write(packed)
+                entries.append((at, len(packed), len(record)))
+                at += len(packed)
         if package is None:
             return
         data.close()
-        package.writestr(INDEX, "\n".join(json.dumps({"offset": a, "length": n}) for a, n in entries))
+        package.writestr(INDEX, "\n".join(json.dumps({"offset": a, "length": n, "plain": p}) for a, n, p in entries))
         package.close()
         out.close()
         yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "n_records": [len(entries)]})
@@ -157,13 +159,13 @@ def read_archives(packages: DataFrame) -> DataFrame:
                     out, lengths, size = [], [], 0
                     for line in io.BytesIO(file.read_at(n, index)):
                         entry = json.loads(line)
-                        if lengths and size + entry["length"] > BLOCK_BYTES:
+                        if lengths and size + entry["plain"] > BLOCK_BYTES:
                             out.append((path, start, lengths))
                             lengths, size = [], 0
                         if not lengths:
                             start = base + entry["offset"]
                         lengths.append(entry["length"])
-                        size += entry["length"]
+                        size += entry["plain"]
                     out.append((path, start, lengths))
                 yield pa.RecordBatch.from_pylist([dict(zip(("path", "start", "lengths"), x, strict=True)) for x in out])
 
@@ -174,7 +176,7 @@ def read_archives(packages: DataFrame) -> DataFrame:
                 fs, name = stores.FileSystem.from_uri(block["path"])
                 with fs.open_input_file(name) as file:
                     data = io.BytesIO(file.read_at(sum(block["lengths"]), block["start"]))
-                yield pa.RecordBatch.from_pylist([parse_record(data.read(n)) for n in block["lengths"]], schema=types)
+                yield pa.RecordBatch.from_pylist([parse_record(gzip.decompress(data.read(n))) for n in block["lengths"]], schema=types)
 
     ranges = packages.select("path").repartition("path").mapInArrow(blocks, "path string, start long, lengths array<long>")
     return ranges.repartition("path", "start").mapInArrow(read, RECORD)
