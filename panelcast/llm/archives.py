@@ -178,8 +178,10 @@ def read_archives(packages: DataFrame) -> DataFrame:
                     data = io.BytesIO(file.read_at(sum(block["lengths"]), block["start"]))
                 yield pa.RecordBatch.from_pylist([parse_record(gzip.decompress(data.read(n))) for n in block["lengths"]], schema=types)
 
-    ranges = packages.select("path").repartition("path").mapInArrow(blocks, "path string, start long, lengths array<long>")
-    return ranges.repartition("path", "start").mapInArrow(read, RECORD)
+    # a stated number of partitions, since rows this small would otherwise be merged into one task
+    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = packages.select("path").repartition(tasks, "path").mapInArrow(blocks, "path string, start long, lengths array<long>")
+    return ranges.repartition(tasks, "path", "start").mapInArrow(read, RECORD)
 
 
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -279,7 +279,9 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                         names=["key", "start", "n_tokens", "ids_crc32"],
                     )
 
-    spread = shards.repartition(F.col("shard"))
+    # a stated number of partitions, since rows this small would otherwise be merged into one task
+    tasks = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = shards.repartition(tasks, "shard")
     return spread.mapInArrow(read, "key long, start long, n_tokens long, ids_crc32 long")
 
 
