@@ -22,7 +22,7 @@ SPAN = Span()
 def normalized_city(c: Column | str) -> Column:
     """City keys are compared trimmed of white space and in lower case."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.trim(col))
+    return F.lower(F.btrim(col, F.lit(" \t\n\r\f\v")))
 
 
 def counting_readings(readings: DataFrame, span: Span = SPAN) -> DataFrame:

@@ -107,3 +107,8 @@ def test_interpolation_ignores_row_order(spark, reverse):
     grid = series_df(spark, values)
     shuffled = grid.orderBy(F.col("ts").desc() if reverse else F.rand(7)).repartition(3)
     assert _values(panel.interpolate_linear(shuffled)) == _values(panel.interpolate_linear(grid))
+
+
+def test_city_tags_lose_all_outer_white_space(spark):
+    tags = spark.createDataFrame([("\t New York\n",)], "city string")
+    assert tags.select(panel.normalized_city("city")).first()[0] == "new york"
