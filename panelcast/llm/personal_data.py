@@ -2,7 +2,8 @@
 
 Mail and IP addresses, card and phone numbers are found by their form. They
 are the seeds of a second search. The words before a seed make a pattern; what
-else follows the same words is an instance of it. Patterns and instances form a
+else follows the same words is an instance of it. Seeds and instances are whole
+identifiers, also where blanks part their groups of digits. Patterns and instances form a
 graph on which confidence spreads in rounds: a pattern is as good as the share
 of its instances that are believed, an instance as good as its best pattern.
 Instances of good patterns that no form covers are new finds.
@@ -29,6 +30,8 @@ FORMS = {
 KINDS = tuple(FORMS)
 #: A word with a digit or an at sign: what can be an identifier.
 CANDIDATE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+#: Words of an identifier written in groups, as in (303) 555-0188: any but the last, and any but the first.
+GROUP, NEXT_GROUP = r"^(?:[^0-9@]*[^\p{L}0-9@])?[0-9](?:[0-9().-]*[0-9)])?$", r"^\(?[0-9][0-9().-]*\p{P}*$"
 IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -73,6 +76,35 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(order, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def joined_groups(candidates: Column, base: Column) -> Column:
+    """Candidates as ``value``, ``start``, ``end``, ``before``, ``seed`` (the span of ``base`` that starts in it) and ``covered``.
+
+    Neighbouring groups of digits that no span covers are one candidate.
+    """
+
+    def mark(c: Column) -> Column:
+        seed = F.get(F.filter(base, lambda s: (s["start"] >= c["start"]) & (s["start"] < c["end"])), F.lit(0))
+        covered = F.exists(base, lambda s: (s["start"] < c["end"]) & (s["end"] > c["start"]))
+        return F.struct(c["value"].alias("value"), c["start"].alias("start"), c["end"].alias("end"), c["before"].alias("before"), seed.alias("seed"), covered.alias("covered"))
+
+    def join(marked: Column) -> Column:
+        def goes_on(c: Column, i: Column) -> Column:
+            last = F.get(marked, i - 1)
+            return ~c["covered"] & ~last["covered"] & c["before"].rlike(r"^[\x20\t]{1,79}$") & c["value"].rlike(NEXT_GROUP) & last["value"].rlike(GROUP)
+
+        def run(heads: Column) -> Column:
+            def one(i: Column, k: Column) -> Column:
+                head, after = F.get(marked, i), F.coalesce(F.get(heads, k + 1), F.size(marked))
+                value = F.array_join(F.transform(F.slice(marked, i + 1, after - i), lambda c: c["value"]), " ")
+                return F.struct(value.alias("value"), head["start"].alias("start"), F.get(marked, after - 1)["end"].alias("end"), *[head[x].alias(x) for x in ("before", "seed", "covered")])
+
+            return F.transform(heads, one)
+
+        return let(F.filter(F.transform(marked, lambda c, i: F.when((i > 0) & goes_on(c, i), -1).otherwise(i)), lambda i: i >= 0), run)
+
+    return let(F.transform(candidates, mark), join)
+
+
 def spread_confidence(edges: DataFrame, folder: str, rounds: int, min_confidence: float, min_seeds: int) -> DataFrame:
     """Good patterns: (context, kind, confidence), from distinct edges (context, value, seed)."""
     seeds = edges.filter("seed is not null").select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("belief")).distinct()
@@ -102,25 +134,24 @@ def find_personal_data(docs: DataFrame, folder: str, key: str = "doc_id", text:
 
     def spans_of(kind: str) -> Column:
         found = F.when(possible.get(kind, digit), matches(F.col("text"), FORMS[kind])).otherwise(none)
-        return F.transform(F.filter(found, lambda m: holds(kind, m["value"])), lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
+        return F.transform(F.filter(found, lambda m: holds(kind, m["value"])), lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value")))
 
     candidates = F.when(F.col("text").rlike("[0-9@]"), matches(F.col("text"), CANDIDATE)).otherwise(none)
     # only the end of what stands before an identifier is a pattern
     near = F.transform(candidates, lambda m: F.struct(m["value"].alias("value"), m["start"].alias("start"), m["end"].alias("end"), F.lower(F.substring(m["before"], -80, 80)).alias("before")))
     found = stored(rows.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.concat(*map(spans_of, KINDS)).alias("base"), near.alias("candidates")), folder + "/found")
 
-    each = found.filter(F.size("candidates") > 0).select("row", "base", F.explode("candidates").alias("c"))
-    inside = F.filter("base", lambda s: (s["start"] < F.col("c.end")) & (s["end"] > F.col("c.start")))
-    starts = F.filter("base", lambda s: (s["start"] >= F.col("c.start")) & (s["start"] < F.col("c.end")))
+    each = found.filter(F.size("candidates") > 0).select("row", F.explode(joined_groups(F.col("candidates"), F.col("base"))).alias("c"))
     contexts = F.filter(F.array(*[F.regexp_extract("c.before", rf"({p})\s+$", 1) for p in (r"\S+", r"\S+\s+\S+")]), lambda x: x != "")
-    value = F.regexp_replace("c.value", r"^[\p{P}]+|[\p{P}]+$", "")
-    each = each.select("row", "c.start", "c.end", value.alias("value"), F.get(starts, F.lit(0))["kind"].alias("seed"), (F.size(inside) > 0).alias("covered"), F.explode(contexts).alias("context"))
+    value = F.coalesce("c.seed.value", F.regexp_replace("c.value", r"^[\p{P}]+|[\p{P}]+$", ""))
+    each = each.select("row", "c.start", "c.end", value.alias("value"), F.col("c.seed.kind").alias("seed"), "c.covered", F.explode(contexts).alias("context"))
     each = stored(each.filter("seed is not null or not covered"), folder + "/contexts")
     edges = stored(each.groupBy("context", "value").agg(F.max("seed").alias("seed")), folder + "/edges")
     patterns = spread_confidence(edges, folder, rounds, min_confidence, min_seeds)
     new = each.filter("not covered").join(patterns, "context").groupBy("row", "start", "end").agg(F.max(F.struct("confidence", "kind")).alias("best"))
     added = new.groupBy("row").agg(F.collect_list(F.struct("best.kind", "start", "end")).alias("added"))
-    return found.select("doc_id", "row", "base").join(added, "row", "left").select("doc_id", "base", F.coalesce("added", F.array().cast("array<struct<kind:string,start:int,end:int>>")).alias("added"))
+    base = F.transform("base", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    return found.select("doc_id", "row", base.alias("base")).join(added, "row", "left").select("doc_id", "base", F.coalesce("added", F.array().cast("array<struct<kind:string,start:int,end:int>>")).alias("added"))
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,6 +62,15 @@ def test_identifiers_are_found_by_form_and_by_context(documents, scratch_dir):
     assert [(s.kind, s.start) for s in found[50].added] == [("email", 16)] and found[51].base == []
 
 
+def test_numbers_in_groups_are_whole_identifiers(documents, scratch_dir):
+    # made-up phone numbers
+    docs = documents([(i, f"text {i} please call +1 (303) 555-01{i:02} today", None, None) for i in range(20)] + [(50, "please call (303) 555-0188 today", None, None), (51, "call 303 555 0199, 7 days", None, None)])
+    found = {r.doc_id: r for r in personal_data.find_personal_data(docs, scratch_dir).collect()}
+    assert all(len(found[i].base) == 1 and not found[i].added for i in range(20))
+    assert [tuple(s) for s in found[50].added] == [("phone", 12, 26)]
+    assert [tuple(s) for s in found[51].added] == [("phone", 5, 18)]
+
+
 def test_disguised_insults_score_high(documents, spark, scratch_dir):
     # made-up training rows
     words = ["".join(p) for p in zip("bdfgklmnpr" * 3, "aeiou" * 6, "lmnrst" * 5, strict=True)]
