@@ -2,10 +2,10 @@
 
 Runs of a few words that a document shares with a benchmark item are seeds.
 Every seed gives a passage of the document, as long as the item with room on
-both sides. A passage goes on if one of its seeds is rare: among the half of
-the item's seeds whose words are the rarest in the corpus. Smith-Waterman
-alignment then scores the passage against the whole item word by word, so
-edited and paraphrased copies are found as well as exact ones.
+both sides. Smith-Waterman alignment scores the passage against the whole item
+word by word, so edited and paraphrased copies are found as well as exact ones.
+Only passages that share too few words with the item to reach the least score,
+in whatever order, are not aligned.
 """
 
 from __future__ import annotations
@@ -54,19 +54,19 @@ class Seeds:
         self.filter = np.zeros(2**20, dtype=bool)  # most words of most documents end here
         self.filter[self.hashes & np.uint64(2**20 - 1)] = True
 
-    def passages(self, words: np.ndarray) -> Iterator[tuple[int, int, int, list[int]]]:
-        """(item, from, to, seed positions in the item) of each passage of a document."""
+    def passages(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(item, from, to) of each passage of a document."""
         own = seed_hashes(words)
         at = np.flatnonzero(self.filter[own & np.uint64(2**20 - 1)])
         low, high = np.searchsorted(self.hashes, own[at], "left"), np.searchsorted(self.hashes, own[at], "right")
-        hits = sorted((int(self.item[k]), int(p - self.at[k]), int(self.at[k])) for p, a, b in zip(at, low, high, strict=True) for k in range(a, b))
+        hits = sorted((int(self.item[k]), int(p - self.at[k])) for p, a, b in zip(at, low, high, strict=True) for k in range(a, b))
         start = 0
         for i in range(1, len(hits) + 1):
-            item, shift, _ = hits[start]
+            item, shift = hits[start]
             room = self.lengths[item] // 2 + 1
             if i == len(hits) or hits[i][0] != item or hits[i][1] > shift + room:
                 last = hits[i - 1][1]
-                yield item, max(0, shift - room), min(len(words), last + self.lengths[item] + room), sorted({h[2] for h in hits[start:i]})
+                yield item, max(0, shift - room), min(len(words), last + self.lengths[item] + room)
                 start = i
 
 
@@ -85,6 +85,11 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     return best / (MATCH * len(item)), end
 
 
+def most_score(item: set[int], length: int, passage: list[int]) -> float:
+    """No alignment of a passage with an item of ``length`` words scores more than this."""
+    return sum(word in item for word in passage) / length
+
+
 def find_copies(
     docs: DataFrame, benchmark: DataFrame, folder: str, min_score: float = 0.5, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text"
 ) -> DataFrame:
@@ -114,45 +119,26 @@ def find_copies(
 
 def _find_in_block(docs: DataFrame, items: list[np.ndarray], folder: str, min_score: float) -> DataFrame:
     key_type = docs.schema["doc_id"].dataType.simpleString()
-    vocabulary = np.unique(np.concatenate([*items, np.zeros(0, dtype=np.int64)]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds, counts = Seeds(items), np.zeros(len(vocabulary) + 1, dtype=np.int64)
-        kind = None
+        seeds, known = Seeds(items), [set(x.tolist()) for x in items]
         for batch in batches:
             column = batch.column("words")
             flat, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
-            used = flat[ends[0] : ends[-1]]
-            if len(vocabulary):
-                at = np.minimum(np.searchsorted(vocabulary, used), len(vocabulary) - 1)
-                counts += np.bincount(np.where(vocabulary[at] == used, at, len(vocabulary)), minlength=len(counts))
-            out = [(i, item, a, flat[ends[i] + a : ends[i] + b], s) for i in range(len(batch)) for item, a, b, s in seeds.passages(flat[ends[i] : ends[i + 1]])]
-            kind = batch.column("doc_id").type
-            yield table(batch.column("doc_id").take(pa.array([x[0] for x in out], pa.int64())), [x[1:] for x in out])
-        if kind is not None:  # what this task has counted: words of the benchmark by their place in the vocabulary
-            yield table(pa.nulls(1, kind), [(-1, 0, counts[:-1], [])])
-
-    def table(ids: pa.Array, rest: list[tuple]) -> pa.RecordBatch:
-        types = (pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()))
-        columns = [pa.array([x[i] for x in rest], t) for i, t in enumerate(types)]
-        return pa.RecordBatch.from_arrays([ids, *columns], names=["doc_id", "item", "start", "words", "seeds"])
-
-    passages = stored(docs.mapInArrow(search, f"doc_id {key_type}, item int, start long, words array<long>, seeds array<int>"), folder)
-    counted = passages.filter("item = -1").select(F.posexplode("words").alias("at", "n")).groupBy("at").agg(F.sum("n").alias("n"))
-    count = np.ones(len(vocabulary))  # bounded by the words of one block
-    for row in counted.collect():
-        count[row["at"]] += row["n"]
-    rare = []
-    for x in items:
-        bits = np.convolve(np.log(count[np.searchsorted(vocabulary, x)]), np.ones(SEED), "valid")
-        rare.append(set(np.flatnonzero(bits <= np.median(bits)).tolist()))
+            out = []
+            for i in range(len(batch)):
+                for item, a, b in seeds.passages(flat[ends[i] : ends[i + 1]]):
+                    words = flat[ends[i] + a : ends[i] + b]
+                    if most_score(known[item], len(items[item]), words.tolist()) >= min_score:
+                        out.append((i, item, a, words))
+            types = (pa.int32(), pa.int64(), pa.list_(pa.int64()))
+            columns = [pa.array([x[k] for x in out], t) for k, t in enumerate(types, 1)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array([x[0] for x in out], pa.int64())), *columns], names=["doc_id", "item", "start", "words"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep, scores, last = [], [], []
-            for i, (item, start, words, seeds) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("item", "start", "words", "seeds")), strict=True)):
-                if rare[item].isdisjoint(seeds):
-                    continue
+            for i, (item, start, words) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("item", "start", "words")), strict=True)):
                 share, end = align(items[item], np.array(words, dtype=np.int64))
                 if share >= min_score:
                     keep.append(i)
@@ -163,7 +149,8 @@ def _find_in_block(docs: DataFrame, items: list[np.ndarray], folder: str, min_sc
                 [batch.column("doc_id").take(at), batch.column("item").take(at), pa.array(scores, pa.float64()), pa.array(last, pa.int64())], names=["doc_id", "item", "score", "last_word"]
             )
 
-    return passages.filter("item >= 0").mapInArrow(score, f"doc_id {key_type}, item int, score double, last_word long")
+    passages = stored(docs.mapInArrow(search, f"doc_id {key_type}, item int, start long, words array<long>"), folder)
+    return passages.mapInArrow(score, f"doc_id {key_type}, item int, score double, last_word long")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,3 +62,13 @@ def test_edited_copies_of_benchmark_items_are_found(spark, documents, scratch_di
     clean = without_copies(docs, benchmark, scratch_dir + "/clean")
     assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == {3, 4, None}
     assert find_copies(docs, benchmark.limit(0), scratch_dir + "/none").count() == 0
+
+
+def test_copies_that_share_only_common_words_in_a_row_are_found(spark, documents, scratch_dir):
+    # made-up texts; the copy differs in every part of the item that is rare elsewhere
+    rng = random.Random(3)
+    common, rare = rng.sample(WORDS, 12), "qa qb qc qd qe qf qg qh qi qj".split()
+    copy = common + [w if i % 2 else "other" for i, w in enumerate(rare)]
+    docs = documents([(1, " ".join(copy), None, None), *((i, " ".join(common[:8] if i % 2 else common[4:]), None, None) for i in range(2, 50))])
+    benchmark = spark.createDataFrame([(0, " ".join(common + rare))], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_copies(docs, benchmark, scratch_dir).collect()} == {(1, 0)}
