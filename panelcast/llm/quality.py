@@ -4,8 +4,9 @@ Two histograms describe a document: how its characters fall into classes, and
 how often the commonest words of its language occur. Both are compared with
 references counted over all documents of the language, by Jensen-Shannon
 distance (0: equal, 1: nothing in common). Short documents give unsteady
-histograms, so each comparison has a minimum length. Documents that are too
-short or mostly repeat themselves are rejected before that.
+histograms, so characters are compared from a minimum length on, and the limit
+for words widens as texts get shorter. Documents that are too short or mostly
+repeat themselves are rejected before that.
 """
 
 from __future__ import annotations
@@ -33,9 +34,9 @@ class Rules:
     #: Largest distance of the character classes, for texts of at least so many characters.
     max_class_distance: float = 0.32
     min_chars: int = 200
-    #: Largest distance of the common words, for texts of at least so many words.
+    #: Largest distance of the common words; wider for texts of fewer than so many words.
     max_word_distance: float = 0.4
-    min_words_compared: int = 100
+    steady_words: int = 100
     common_words: int = 16
     #: A language with fewer words in the corpus is compared with the whole corpus.
     min_reference_words: int = 2000
@@ -97,6 +98,11 @@ def js_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), total(F.zip_with(shares(p), shares(q), lambda a, b: part(a, b) + part(b, a))) / 2))
 
 
+def word_limit(n_words: Column, rules: Rules) -> Column:
+    """Largest word distance for a text; by chance alone, squared distances grow with one over the number of words."""
+    return F.sqrt(rules.max_word_distance**2 + F.greatest(F.lit(0.0), 1 / F.greatest(n_words, F.lit(1)) - 1 / rules.steady_words))
+
+
 def common_words(docs: DataFrame, rules: Rules) -> DataFrame:
     """Per language, its commonest words: a frequent-items sketch over every word, whose size does not grow with the corpus."""
     words = docs.select("lang", F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
@@ -150,9 +156,9 @@ def judge_documents(docs: DataFrame, folder: str, rules: Rules = Rules(), text:
     failed = (F.col("n_words") < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"))
     return (
         judged.withColumn("class_distance", F.when(known & (F.col("word_chars") >= rules.min_chars), class_distance))
-        .withColumn("word_distance", F.when(known & (F.col("n_words") >= rules.min_words_compared), word_distance))
+        .withColumn("word_distance", F.when(known & (F.col("n_words") > 0), word_distance))
         .withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & (F.coalesce("class_distance", F.lit(0.0)) <= rules.max_class_distance) & (F.coalesce("word_distance", F.lit(0.0)) <= rules.max_word_distance))
+        .withColumn("kept", ~failed & (F.coalesce("class_distance", F.lit(0.0)) <= rules.max_class_distance) & (F.coalesce("word_distance", F.lit(0.0)) <= word_limit(F.col("n_words"), rules)))
         .select("doc", *counts[:5], "class_distance", "word_distance", "base_failed", "kept")
     )
 

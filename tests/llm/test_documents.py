@@ -1,6 +1,7 @@
 """Operators that judge, mix or write documents, one by one."""
 
 import os
+import random
 import re
 import zlib
 
@@ -18,6 +19,18 @@ def test_repeats_and_lines_are_counted(documents, scratch_dir):
     assert sorted(tuple(r) for r in found) == [(1, 19, 1, 18, 1, False), (2, 0, 0, 0, 0, False), (3, 0, 0, 0, 0, False), (3, 0, 0, 0, 0, False)]
 
 
+def test_short_texts_without_common_words_are_dropped(documents, scratch_dir):
+    # made-up words: some common ones make up most of every text but the last
+    rng = random.Random(4)
+    common = [a + b for a in "bdfg" for b in "aeio"]
+
+    def text(n, share):
+        return " ".join(rng.choice(common) if rng.random() < share else f"x{chr(97 + rng.randrange(26))}{chr(97 + rng.randrange(26))}" for _ in range(n))
+
+    docs = documents([(i, text(40 if i < 10 else 200, 0.7), "en", None) for i in range(40)] + [(99, text(40, 0), "en", None)])
+    assert {r.doc_id for r in quality.judge_documents(docs, scratch_dir).filter("not kept").select("doc.doc_id").collect()} == {99}
+
+
 def test_mix_meets_targets_and_repeats(documents, scratch_dir):
     sizes = {"a": 200, "b": 400, "c": 300, None: 100}
     docs = documents([(1000 * k + i, "w " * (1 + i % 5), None, s) for k, (s, n) in enumerate(sizes.items()) for i in range(n)] + [(None, None, None, "a")])
