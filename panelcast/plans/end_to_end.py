@@ -37,7 +37,7 @@ def forecast_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str | Non
     batches, val = training.minibatch_grams(p, cfg["batch_size"], cfg["seed"])
     res = ridge.minibatch_descent(batches, val, cfg["alpha"], cfg["learning_rate"], cfg["max_epochs"], cfg["patience"], cfg["tol"], cfg["seed"])
     settings = {k: cfg[k] for k in ("alpha", "learning_rate", "max_epochs", "batch_size", "patience", "tol", "seed")}
-    settings.update(best_epoch=res.best_epoch, epochs_run=len(res.history))
+    settings.update(best_epoch=res.best_epoch, epochs_run=len(res.history), mean_batch_rows=training.mean_batch_rows(batches))
     training.store_model(spark, os.path.join(folder, "model"), res.model, p, settings)
 
     model = res.model

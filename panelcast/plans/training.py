@@ -285,29 +285,41 @@ def ridge_alpha_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "run_id bigint, alpha double, val_mse double, test_rmse double, test_mae double")
 
 
-def minibatch_grams(p: Prepared, batch_size: int, seed: int, max_batches: int = 1024) -> tuple[list[ridge.Gram], ridge.Gram]:
-    """Training rows assigned to fixed batches by a seeded hash of (station, hour); one Gram per batch."""
+def minibatch_grams(p: Prepared, batch_size: int, seed: int) -> tuple[list[ridge.Gram], ridge.Gram]:
+    """Training rows assigned to fixed batches by a seeded hash of (station, hour); one Gram per batch.
+
+    There are as many batches as ``batch_size`` goes into the training rows,
+    rounded up, whatever their number. Each batch is summed in one task, so that
+    tasks do not hold a matrix for every batch.
+    """
     data = p.model_data()
     n_train = data.filter(F.col("split") == "train").count()
-    n_batches = max(1, min(math.ceil(n_train / batch_size), max_batches))
+    n_batches = max(1, math.ceil(n_train / batch_size))
     batch = F.pmod(F.xxhash64(F.lit(seed), F.col(KEY), F.col(TIME)), F.lit(n_batches))
     group = F.when(F.col("split") == "train", F.concat(F.lit("b"), batch.cast("string"))).otherwise(F.col("split"))
-    grams = ridge.gram_by_group(data.withColumn("_g", group), p.d, group_col="_g")
+    place = F.when(F.col("split") == "train", F.xxhash64(batch)).otherwise(F.xxhash64(KEY, TIME))
+    rows = data.select("x_scaled", "y_scaled", group.alias("_g"), place.alias("_place")).repartition("_place")
+    grams = ridge.gram_by_group(rows, p.d, group_col="_g")
     batches = [grams[k] for k in sorted(k for k in grams if k.startswith("b"))]
     return batches, grams["val"]
 
 
+def mean_batch_rows(batches: list[ridge.Gram]) -> float:
+    """The batch size that was really used; hashing makes single batches a little larger or smaller."""
+    return sum(g.n for g in batches) / len(batches)
+
+
 def _minibatch_result(spark: SparkSession, tables_dir: str, run_id: int = 1):
     p = prepare_data(spark, tables_dir)
     cfg = [r for r in _run_configs(spark, tables_dir) if r["run_id"] == run_id][0]
     batches, val = minibatch_grams(p, cfg["batch_size"], cfg["seed"])
     res = ridge.minibatch_descent(batches, val, cfg["alpha"], cfg["learning_rate"], cfg["max_epochs"], cfg["patience"], cfg["tol"], cfg["seed"])
-    return p, cfg, res
+    return p, cfg, res, mean_batch_rows(batches)
 
 
 def ridge_minibatch_descent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shuffled mini-batch descent with early stopping (run 1 settings): the loss curve."""
-    _, _, res = _minibatch_result(spark, tables_dir)
+    _, _, res, _ = _minibatch_result(spark, tables_dir)
     return spark.createDataFrame(_history_rows(res), "epoch int, train_loss double, val_loss double, is_best boolean")
 
 
@@ -344,11 +356,12 @@ def ridge_terms_schema():
 def train_ridge_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Training job: mini-batch descent with early stopping, then store weights, intercept,
     settings, vocabulary, scaler and loss history. Returns the stored weights."""
-    p, cfg, res = _minibatch_result(spark, tables_dir)
+    p, cfg, res, batch_rows = _minibatch_result(spark, tables_dir)
     folder = out_dir or job_folder(spark, "train_ridge_model", tables_dir)
     settings = {k: cfg[k] for k in ("alpha", "learning_rate", "max_epochs", "batch_size", "patience", "tol", "seed")}
     settings["best_epoch"] = res.best_epoch
     settings["epochs_run"] = len(res.history)
+    settings["mean_batch_rows"] = batch_rows
     store_model(spark, folder, res.model, p, settings)
     return load_model(spark, folder)[1]
 

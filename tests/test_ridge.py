@@ -1,7 +1,10 @@
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 
 from panelcast.operators import ridge
+from panelcast.plans import training
 
 
 def _frame(spark, x, y, split="train"):
@@ -71,3 +74,11 @@ def test_nonfinite_loss_raises(spark):
     g = ridge.gram_by_group(_frame(spark, [-1, 0, 1], [1, 3, 5]), 1)["train"]
     with pytest.raises(FloatingPointError):
         ridge.full_batch_descent(g, g, 0.0, 1e6, 50, 100, 0.0)
+
+
+def test_batch_size_holds_for_many_rows(spark):
+    columns = ("id AS station_id", "timestamp_seconds(id) AS ts", "array(double(id)) AS x_scaled", "double(id) AS y_scaled", "if(id < 5000, 'train', 'val') AS split")
+    rows = spark.range(5100).selectExpr(*columns)
+    batches, val = training.minibatch_grams(SimpleNamespace(model_data=lambda: rows, d=1), 2, seed=1)
+    assert sum(g.n for g in batches) == 5000 and val.n == 100
+    assert training.mean_batch_rows(batches) < 3
