@@ -89,10 +89,10 @@ def test_blocks_of_pairs_and_slices_of_texts_change_nothing(documents, files, sc
 
     whole = alignment.Aligner(*files)
     text = " ".join(t for t in TEXTS if t and "▁" not in t) * 20
-    expected = whole.align(text)
+    expected = whole.align([text])[0].whole()
     monkeypatch.setattr(alignment, "SLICE_CHARS", 50)
     monkeypatch.setattr(alignment, "MOST_PIECES", 30)
-    cut = alignment.Aligner(*files).align(text)
+    cut = alignment.Aligner(*files).align(["a", text, None])[1].whole()
     assert cut[1] == expected[1] and all(np.array_equal(cut[i], expected[i]) for i in (0, 2, 3))
 
 
