@@ -10,12 +10,12 @@ and classes, so no pairs are written out, however large a group of copies is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.components import connected_components
@@ -23,6 +23,8 @@ from panelcast.llm.runs import run_folder, stored, word_hashes
 
 #: One block pair in a task holds at most about so many n-grams and texts per side.
 MOST_GRAMS, MOST_TEXTS = 1_000_000, 2_000
+#: Ids of texts to compare are marked in a map of so many bits, as a power of two (16 MB).
+MARK_BITS = 27
 
 
 def choose_bands(similarity: float, recall: float, rows: int = 6) -> tuple[int, int]:
@@ -101,6 +103,27 @@ def least_linked(links: np.ndarray, ids: np.ndarray) -> np.ndarray:
         label = new
 
 
+def perhaps_among(ids: DataFrame, bits: int = MARK_BITS) -> Callable[[Column], Column]:
+    """A test that every id of ``ids`` (one column) passes, and of other ids few, while ``ids`` are few against 2**``bits``.
+
+    Each id marks one bit of a map of fixed size. The more ids there are, the
+    more others pass too, so an exact join has to follow.
+    """
+    place = F.col(ids.columns[0]).bitwiseAND(2**bits - 1)
+    marks = ids.select(F.shiftright(place, 6).alias("at"), F.expr(f"shiftleft(1L, cast({ids.columns[0]} & 63 as int))").alias("mark"))
+    rows = marks.groupBy("at").agg(F.bit_or("mark").alias("marks")).toArrow()
+    full = np.zeros(2 ** (bits - 6), dtype=np.uint64)
+    full[rows["at"].to_numpy()] = rows["marks"].to_numpy().view(np.uint64)
+    known = ids.sparkSession.sparkContext.broadcast(full)
+
+    @F.pandas_udf("boolean")
+    def passes(column: pd.Series) -> pd.Series:
+        at = column.to_numpy().view(np.uint64) & np.uint64(2**bits - 1)
+        return pd.Series((known.value[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool))
+
+    return passes
+
+
 def similar_texts(
     docs: DataFrame, folder: str, similarity: float = 0.8, recall: float = 0.9999, n: int = 5, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -143,6 +166,8 @@ def similar_texts(
     edges = buckets.join(first, ["band", "hash"]).filter("set_id <> b").select(F.col("set_id").alias("a"), "b")
     block = connected_components(edges, folder + "/blocks").withColumnRenamed("node", "set_id")
     block = stored(block.join(sets.select("set_id", "n_grams", "copies"), "set_id"), folder + "/block")
+    # most texts share no bucket with any other; they are left out before the rest is shuffled
+    wanted = perhaps_among(block.select("set_id"))
     parts = F.greatest(F.ceil(F.sum("n_grams") / MOST_GRAMS), F.ceil(F.count("*") / MOST_TEXTS)).cast("int")
     block = block.join(block.groupBy("component").agg(parts.alias("parts")), "component").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
     # a part meets every part of its block once: (low, high)
@@ -166,7 +191,7 @@ def similar_texts(
             partners = np.concatenate([near @ b["copies"].to_numpy(), near.T @ a["copies"].to_numpy()])
         return pd.DataFrame({"set_id": ids, "root": least_linked(links, ids), "partners": partners})
 
-    words = texts.join(placed.select("set_id").distinct(), F.col("id") == F.col("set_id"), "left_semi").groupBy("id").agg(F.first("text").alias("text"))
+    words = texts.select("id", "text").filter(wanted(F.col("id"))).groupBy("id").agg(F.first("text").alias("text"))
     grouped = placed.join(words, F.col("set_id") == F.col("id")).select("set_id", "component", "part", "copies", "pair.low", "pair.high", word_hashes(F.col("text")).alias("words"))
     linked = stored(grouped.groupBy("component", "low", "high").applyInPandas(compare, "set_id long, root long, partners long"), folder + "/linked")
     classes = connected_components(linked.select(F.col("set_id").alias("a"), F.col("root").alias("b")), folder + "/classes")

@@ -4,7 +4,7 @@ import random
 
 from panelcast.llm.components import connected_components
 from panelcast.llm.decontamination import find_copies, without_copies
-from panelcast.llm.similarity_join import keep_one_of_each, similar_texts
+from panelcast.llm.similarity_join import keep_one_of_each, perhaps_among, similar_texts
 
 WORDS = [a + b for a in "bdfgklmnprst" for b in ("a", "el", "ino", "ur")]
 
@@ -37,6 +37,15 @@ def test_similar_texts_equal_brute_force(documents, scratch_dir):
         assert found[i].class_id == min(reach)
 
 
+def test_marked_ids_pass_and_few_others(spark):
+    # made-up ids, negative and with equal low bits among them
+    ids = [0, -1, 63, 64, 2**27, -(2**63), *range(10_000, 12_000)]
+    wanted = perhaps_among(spark.createDataFrame([(i,) for i in ids], "id long"), bits=20)
+    asked = spark.createDataFrame([(i,) for i in ids] + [(i * 7919,) for i in range(20_000, 40_000)], "id long")
+    passed = [r.id for r in asked.filter(wanted("id")).collect()]
+    assert set(ids) <= set(passed) and len(passed) < len(ids) + 200
+
+
 def test_one_of_each_group_stays(documents, scratch_dir):
     docs = documents([(1, "a b c d e f", "en", None), (2, "a b c d e f", None, "x"), (2, "a b c d e f", None, "x"), (3, "g h i j k l", None, None)])
     kept = keep_one_of_each(docs, scratch_dir)
