@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.config import CITY, KEY, SCALER_STD_FLOOR, TARGET, TIME
+from panelcast.functions.time import ts_literal
 
 # Above this many distinct hours the per-hour offsets are joined, not broadcast.
 BROADCAST_HOURS_LIMIT = 2_000_000
@@ -114,6 +117,43 @@ def assign_split(ranked: DataFrame, train_ratio: float = 0.70, val_ratio: float
     return out.withColumn("split", split).drop("_start", "_n", "_c", "_in_hour")
 
 
+@dataclass(frozen=True)
+class Cuts:
+    """Where the split changes: the first (hour, key) of the validation rows and of the test rows, None if there are none."""
+
+    val: tuple[int, int] | None
+    test: tuple[int, int] | None
+
+    def split(self) -> Column:
+        """The split of a row, from its hour and key alone."""
+        place = F.struct(F.unix_micros(TIME), F.col(KEY))
+        val, test = (F.lit(True) if cut is None else place < F.struct(*[F.lit(v).cast("long") for v in cut]) for cut in (self.val, self.test))
+        return F.when(val, "train").when(test, "val").otherwise("test")
+
+
+def find_cuts(rows: DataFrame, train_ratio: float = 0.70, val_ratio: float = 0.15) -> Cuts:
+    """The cuts of ``chronological_split``, found without ranking or moving the rows.
+
+    The counts per hour, no more than the grid has hours, tell in which hour
+    each cut falls and at which place; only the keys of these hours are ranked.
+    ``rows`` is read twice, so callers cache it.
+    """
+    hours = sorted((r.us, r.n) for r in rows.groupBy(F.unix_micros(TIME).alias("us")).agg(F.count("*").alias("n")).collect())
+    total, places, start = sum(n for _, n in hours), {}, 0
+    ranks = [math.floor(total * ratio) for ratio in (float(train_ratio), float(train_ratio + val_ratio))]
+    for us, n in hours:
+        places |= {rank: (us, rank - start) for rank in ranks if start <= rank < start + n}
+        start += n
+    if not places:
+        return Cuts(None, None)
+    cut_hours = rows.select(TIME, KEY).filter(F.col(TIME).isin([ts_literal(us) for us, _ in places.values()]))
+    at = F.row_number().over(Window.partitionBy(TIME).orderBy(KEY)) - 1
+    ranked = cut_hours.select(F.unix_micros(TIME).alias("us"), KEY, at.alias("at"))
+    found = [(F.col("us") == us) & (F.col("at") == n) for us, n in places.values()]
+    keys = {(r.us, r["at"]): (r.us, r[KEY]) for r in ranked.filter(reduce(or_, found)).collect()}
+    return Cuts(*[keys.get(places.get(rank)) for rank in ranks])
+
+
 def chronological_split(
     rows: DataFrame, train_ratio: float = 0.70, val_ratio: float = 0.15, hours_bound: int | None = None
 ) -> DataFrame:

@@ -90,13 +90,12 @@ class Gram:
         return Gram(self.matrix + other.matrix)
 
 
-def gram_by_group(frame: DataFrame, d: int, x_col: str = "x_scaled", y_col: str = "y_scaled", group_col: str | None = "split") -> dict[str, Gram]:
-    """One Gram matrix per value of ``group_col`` (or one for all rows), in one pass.
+def gram_sums(frame: DataFrame, d: int, x_col: str = "x_scaled", y_col: str = "y_scaled", group_col: str | None = "split") -> DataFrame:
+    """One Gram matrix per value of ``group_col`` (or one for all rows), in one pass: (group, gram).
 
     Each task folds its rows into one partial matrix per group (NumPy over
     Arrow batches); MLlib's Summarizer then sums the partial matrices as
-    vectors with map-side combining, so no group is ever gathered in one task
-    and the driver receives only the final (d + 2)^2 values per group.
+    vectors with map-side combining, so no group is ever gathered in one task.
     """
     from pyspark.ml.functions import array_to_vector, vector_to_array
     from pyspark.ml.stat import Summarizer
@@ -104,11 +103,53 @@ def gram_by_group(frame: DataFrame, d: int, x_col: str = "x_scaled", y_col: str
     cols = [x_col, y_col] + ([group_col] if group_col else [])
     parts = frame.select(*cols).mapInArrow(_partial_grams(x_col, y_col, group_col, d), PARTIAL_GRAM)
     summed = parts.groupBy("group").agg(Summarizer.sum(array_to_vector("gram")).alias("_s"))
-    side = d + 2
-    out: dict[str, Gram] = {}
-    for r in summed.select("group", vector_to_array("_s").alias("gram")).collect():
-        out[r["group"]] = Gram(np.asarray(r["gram"], dtype=np.float64).reshape(side, side))
-    return out
+    return summed.select("group", vector_to_array("_s").alias("gram"))
+
+
+def as_gram(values: list[float] | np.ndarray) -> Gram:
+    side = round(len(values) ** 0.5)
+    return Gram(np.asarray(values, dtype=np.float64).reshape(side, side))
+
+
+def gram_by_group(frame: DataFrame, d: int, x_col: str = "x_scaled", y_col: str = "y_scaled", group_col: str | None = "split") -> dict[str, Gram]:
+    """The matrices of ``gram_sums``, for few groups: the driver receives (d + 2)^2 values for each."""
+    return {r["group"]: as_gram(r["gram"]) for r in gram_sums(frame, d, x_col, y_col, group_col).collect()}
+
+
+class StoredBatches:
+    """The Gram matrices of any number of batches, in a stored table (block, batch, gram).
+
+    The driver holds one block of them at a time. A single block is read once.
+    """
+
+    def __init__(self, table: DataFrame | None, held: list[Gram] | None = None):
+        """From a stored table, or from a few matrices that are held already."""
+        self.table = table
+        self.held: tuple[int, list[Gram]] | None = None if held is None else (0, held)
+        sizes = {0: len(held)} if held is not None else {r["block"]: r["count"] for r in table.groupBy("block").count().collect()}
+        self.blocks, self.count = sorted(sizes), sum(sizes.values())
+
+    def __len__(self) -> int:
+        return self.count
+
+    def block(self, number: int) -> list[Gram]:
+        """The matrices of one block, in order of their batches."""
+        if self.held is None or self.held[0] != number:
+            self.held = None
+            rows = self.table.filter(F.col("block") == number).select("batch", "gram").collect()
+            self.held = number, [as_gram(r["gram"]) for r in sorted(rows, key=lambda r: r["batch"])]
+        return self.held[1]
+
+    def total(self) -> Gram:
+        """The matrix of all rows."""
+        return Gram(sum(g.matrix for number in self.blocks for g in self.block(number)))
+
+    def shuffled(self, rng: np.random.Generator) -> Iterator[Gram]:
+        """Every batch once: blocks in random order, and the batches of each in random order."""
+        for at in rng.permutation(len(self.blocks)):
+            batches = self.block(self.blocks[at])
+            for i in rng.permutation(len(batches)):
+                yield batches[i]
 
 
 @dataclass(frozen=True)
@@ -225,7 +266,7 @@ def full_batch_descent(train: Gram, val: Gram, alpha: float, learning_rate: floa
 
 
 def minibatch_descent(
-    batches: list[Gram], val: Gram, alpha: float, learning_rate: float, max_epochs: int, patience: int, tol: float, seed: int, init_scale: float = 0.01
+    batches: StoredBatches | list[Gram], val: Gram, alpha: float, learning_rate: float, max_epochs: int, patience: int, tol: float, seed: int, init_scale: float = 0.01
 ) -> DescentResult:
     """Shuffled mini-batch descent with early stopping.
 
@@ -233,15 +274,14 @@ def minibatch_descent(
     the batches in a new seeded order, one step per batch. Weights start at
     N(0, init_scale^2), the intercept at 0.
     """
-    train = batches[0]
-    for g in batches[1:]:
-        train = train + g
+    batches = StoredBatches(None, batches) if isinstance(batches, list) else batches
+    train = batches.total()
     rng = np.random.default_rng(seed)
     beta0 = rng.normal(0.0, init_scale, train.d) if init_scale > 0 else np.zeros(train.d)
 
     def step(_epoch, beta, b):
-        for i in rng.permutation(len(batches)):
-            gb, gi = gradient(batches[i], beta, b, alpha)
+        for batch in batches.shuffled(rng):
+            gb, gi = gradient(batch, beta, b, alpha)
             beta, b = beta - learning_rate * gb, b - learning_rate * gi
         return beta, b
 

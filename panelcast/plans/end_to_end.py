@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.config import KEY
-from panelcast.operators import diagnostics, evaluate, persistence, ridge
+from panelcast.operators import diagnostics, evaluate, persistence
 from panelcast.plans import diagnostics as diag_jobs
-from panelcast.plans import ingest, training
+from panelcast.plans import features, ingest, training
 from panelcast.plans.evaluation import pairs
 from panelcast.sources.store import job_folder, read_stored, write_table
 
@@ -29,24 +29,19 @@ def forecast_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str | Non
     ingest.load_panel_cache(spark, tables_dir, os.path.join(folder, "cache"))
     ingest.ingest_feed_payloads(spark, tables_dir, os.path.join(folder, "feed"))
 
-    p = training.prepare_data(spark, tables_dir)
-    write_table(p.stats, os.path.join(folder, "scaler"))
-    write_table(p.vocabulary_table, os.path.join(folder, "vocabulary"))
+    table = features.build_feature_table(spark, tables_dir, folder)
+    p = training.prepare_data(spark, tables_dir, table=table)
+    stored = training.train_and_store(spark, tables_dir, os.path.join(folder, "model"), p)
 
-    cfg = [r for r in training._run_configs(spark, tables_dir) if r["run_id"] == 1][0]
-    batches, val = training.minibatch_grams(p, cfg["batch_size"], cfg["seed"])
-    res = ridge.minibatch_descent(batches, val, cfg["alpha"], cfg["learning_rate"], cfg["max_epochs"], cfg["patience"], cfg["tol"], cfg["seed"])
-    settings = {k: cfg[k] for k in ("alpha", "learning_rate", "max_epochs", "batch_size", "patience", "tol", "seed")}
-    settings.update(best_epoch=res.best_epoch, epochs_run=len(res.history), mean_batch_rows=training.mean_batch_rows(batches))
-    training.store_model(spark, os.path.join(folder, "model"), res.model, p, settings)
-
-    model = res.model
+    model = stored.model
     pred = p.scaler.inverse(model.predict())
     test = p.frame.filter(F.col("split") == "test").select(
         KEY, "ts", "city", F.col("pm2_5").alias("y"), F.col("pm25_lag_1").alias("base"), p.scaler.x_scaled().alias("x_scaled")
     )
     rows = test.select(KEY, "ts", "city", "y", pred.alias("pred"), "base")
-    written["test_predictions"] = rows
+    # every report reads the stored predictions
+    write_table(rows, os.path.join(folder, "test_predictions"))
+    rows = read_stored(spark, os.path.join(folder, "test_predictions"), rows.schema)
     e = evaluate.residual()
     eb = evaluate.residual(pred="base")
     conf = evaluate.confusion_exprs()
@@ -71,14 +66,14 @@ def forecast_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str | Non
     written["class_report"] = evaluate.classification_report(rows, [])
     written["per_station"] = evaluate.per_series_table(rows, [KEY])
 
-    hist = [(h.epoch, h.train_loss, h.val_loss, h.epoch == res.best_epoch + 1) for h in res.history]
-    written["learning_curve"] = spark.createDataFrame(hist, "epoch int, train_loss double, val_loss double, is_best boolean")
+    history = read_stored(spark, os.path.join(stored.folder, "history"))
+    written["learning_curve"] = history.withColumn("is_best", F.col("epoch") == int(stored.settings["best_epoch"]) + 1)
     written["residual_normal_fit"] = diagnostics.normal_fit(rows.withColumn("model", F.lit("ridge")))
     written["residual_histogram"] = diagnostics.histogram(rows.withColumn("model", F.lit("ridge")))
     written["residual_kde"] = diagnostics.kde(rows.withColumn("model", F.lit("ridge")))
     written["actual_vs_predicted_hexbin"] = diagnostics.hexbin(rows.withColumn("model", F.lit("ridge")))
     written["top_feature_weights"] = diagnostics.top_weights(
-        model.terms(spark, p.scaled_names).filter(F.col("position") >= 0).withColumn("model_id", F.lit(0).cast("bigint"))
+        stored.weights(spark).filter(F.col("position") >= 0).withColumn("model_id", F.lit(0).cast("bigint"))
     )
     written["recent_alert_window"] = diagnostics.recent_alerts(persistence.persistence_forecast(ingest.cache_panel(spark, tables_dir)))
     written["residual_lowess"] = diagnostics.lowess(rows.withColumn("model", F.lit("ridge")))
@@ -86,7 +81,8 @@ def forecast_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
     manifest = diag_jobs.write_diagnostics(spark, written, os.path.join(folder, "reports"))
     extra = []
-    for name in ("cache/panel", "feed/panel", "scaler", "vocabulary", "model/weights", "model/history"):
-        path = os.path.join(folder, name)
+    paths = {name: os.path.join(folder, name) for name in ("cache/panel", "feed/panel", "features", "test_predictions")}
+    paths |= {f"model/{name}": os.path.join(stored.folder, name) for name in ("weights", "scaler", "vocabulary", "inputs", "settings", "history")}
+    for name, path in paths.items():
         extra.append((name, path, read_stored(spark, path).count()))
     return manifest.unionByName(spark.createDataFrame(extra, manifest.schema))

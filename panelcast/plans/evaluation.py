@@ -13,7 +13,7 @@ from panelcast.config import ALERT_THRESHOLD, CITY, DEFAULT_TZ, KEY, TARGET, TIM
 from panelcast.operators import evaluate, features, panel
 from panelcast.plans.ingest import cache_panel
 from panelcast.plans.training import fit_closed_form, prepare_data
-from panelcast.sources.store import job_folder, write_table
+from panelcast.sources.store import job_folder, read_stored, write_table
 from panelcast.sources.tables import read_table
 
 
@@ -127,8 +127,10 @@ def evaluate_model_forecast(spark: SparkSession, tables_dir: str, out_dir: str |
     Writes the summary metrics, the two-class report, the per-station table
     and the test predictions; returns the one-row summary.
     """
-    rows = test_predictions(spark, tables_dir)
     folder = out_dir or job_folder(spark, "evaluate_model_forecast", tables_dir)
+    predictions = test_predictions(spark, tables_dir)
+    write_table(predictions, os.path.join(folder, "test_predictions"))
+    rows = read_stored(spark, os.path.join(folder, "test_predictions"), predictions.schema)  # every report reads these
     e = evaluate.residual()
     eb = evaluate.residual(pred="base")
     conf = evaluate.confusion_exprs(threshold=threshold)
@@ -152,7 +154,6 @@ def evaluate_model_forecast(spark: SparkSession, tables_dir: str, out_dir: str |
         evaluate.recall_expr(F.col("tp"), F.col("fn")).alias("recall_bad"),
         "n_test",
     )
-    write_table(rows, os.path.join(folder, "test_predictions"))
     write_table(summary, os.path.join(folder, "summary"))
     write_table(evaluate.classification_report(rows, [], threshold), os.path.join(folder, "class_report"))
     write_table(evaluate.per_series_table(rows, [KEY], threshold), os.path.join(folder, "per_station"))

@@ -1,8 +1,8 @@
 """Preparation and training jobs.
 
-The complete feature rows, ranked within their hour, are cached once per job
-because several actions read them: the split's hour counts, the scaler fit,
-the Gram pass and the returned rows. Only small summaries reach the driver: the dummy
+The complete feature rows are cached once per job because several actions read
+them: the search for the split's cuts, the scaler fit, the Gram pass and the
+returned rows. Only small summaries reach the driver: the dummy
 vocabulary, the scaler statistics and the Gram matrices.
 """
 
@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import math
 import os
+import uuid
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +28,18 @@ from panelcast.config import (
     model_feature_columns,
 )
 from panelcast.operators import prepare, ridge
+from panelcast.operators.features import build_features
+from panelcast.operators.panel import repaired_panel, station_cities
 from panelcast.operators.prepare import Scaler, Vocabulary
 from panelcast.plans.features import feature_table
-from panelcast.sources.store import job_folder, read_stored, write_table
+from panelcast.plans.ingest import feed_panel
+from panelcast.plans.models import StoredModel, load_model, save_model
+from panelcast.sources.store import job_folder, read_stored, write_partitions, write_table
 from panelcast.sources.tables import read_table
 
 SPEC = FeatureSpec()
+#: Summaries of so many batches are in the driver's memory at a time, about 50 MB.
+BATCHES_PER_BLOCK = 2_048
 
 
 _LAST_PERSISTED: list[DataFrame] = []
@@ -57,6 +63,7 @@ class Prepared:
     stats: DataFrame
     scaler: Scaler
     feature_names: list[str]
+    spec: FeatureSpec = SPEC
 
     @property
     def scaled_names(self) -> list[str]:
@@ -85,12 +92,16 @@ def station_city_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     with the station's normalised city, so its distinct cities are those of
     the distinct stations; this avoids computing the feature windows.
     """
-    from panelcast.operators.panel import station_cities
-
     ids = read_table(spark, tables_dir, "panel_readings").select(KEY).distinct()
     return ids.join(station_cities(read_table(spark, tables_dir, "stations")), KEY, "left").select(CITY)
 
 
+def prepared_features(spark: SparkSession, tables_dir: str, spec: FeatureSpec, span: Span) -> DataFrame:
+    """The feature table as a lazy plan."""
+    readings, stations = (read_table(spark, tables_dir, name) for name in ("panel_readings", "stations"))
+    return build_features(repaired_panel(readings, stations, span), spec)
+
+
 def complete_feature_rows(spark: SparkSession, tables_dir: str, spec: FeatureSpec = SPEC) -> DataFrame:
     return prepare.complete_rows(feature_table(spark, tables_dir, spec), model_feature_columns(spec))
 
@@ -102,23 +113,24 @@ def prepare_data(
     reference: str | None = DEFAULT_REFERENCE_CITY,
     train_ratio: float = 0.70,
     val_ratio: float = 0.15,
+    span: Span = Span(),
+    table: DataFrame | None = None,
 ) -> Prepared:
-    feats = feature_table(spark, tables_dir, spec)
+    """Model data from the landed readings, or from ``table``, a stored feature table built with ``spec``."""
+    feats = prepared_features(spark, tables_dir, spec, span) if table is None else table
     vocab_table = prepare.city_vocabulary_table(station_city_keys(spark, tables_dir), reference)
     vocabulary = prepare.collect_vocabulary(vocab_table, reference)
     names = model_feature_columns(spec)
-    # Cached once: the split reads the ranked rows twice, and the scaler fit,
-    # the Gram pass and the returned rows all read the split.
-    ranked = _persist_latest(prepare.rank_within_hour(prepare.complete_rows(feats, names)))
-    split = prepare.assign_split(ranked, train_ratio, val_ratio, hours_bound=Span().hours)
-    frame = split.withColumns(vocabulary.dummies())
+    complete = _persist_latest(prepare.complete_rows(feats, names))
+    cuts = prepare.find_cuts(complete, train_ratio, val_ratio)
+    frame = complete.withColumn("split", cuts.split()).withColumns(vocabulary.dummies())
     scaler = prepare.fit_scaler(frame, names + vocabulary.columns)
     stats_df = spark.createDataFrame(
         [(c, i, m, s) for i, (c, m, s) in enumerate(zip(scaler.columns, scaler.means, scaler.stds))]
         + [(scaler.target, -1, scaler.target_mean, scaler.target_std)],
         "column string, position int, mean double, std double",
     )
-    return Prepared(frame, vocabulary, vocab_table, stats_df, scaler, names)
+    return Prepared(frame, vocabulary, vocab_table, stats_df, scaler, names, spec)
 
 
 def drop_incomplete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,12 +297,13 @@ def ridge_alpha_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "run_id bigint, alpha double, val_mse double, test_rmse double, test_mae double")
 
 
-def minibatch_grams(p: Prepared, batch_size: int, seed: int) -> tuple[list[ridge.Gram], ridge.Gram]:
+def minibatch_grams(p: Prepared, batch_size: int, seed: int, folder: str) -> tuple[ridge.StoredBatches, ridge.Gram]:
     """Training rows assigned to fixed batches by a seeded hash of (station, hour); one Gram per batch.
 
     There are as many batches as ``batch_size`` goes into the training rows,
     rounded up, whatever their number. Each batch is summed in one task, so that
-    tasks do not hold a matrix for every batch.
+    tasks do not hold a matrix for every batch. The matrices are stored under
+    ``folder`` in blocks of ``BATCHES_PER_BLOCK``, which training reads one by one.
     """
     data = p.model_data()
     n_train = data.filter(F.col("split") == "train").count()
@@ -299,77 +312,66 @@ def minibatch_grams(p: Prepared, batch_size: int, seed: int) -> tuple[list[ridge
     group = F.when(F.col("split") == "train", F.concat(F.lit("b"), batch.cast("string"))).otherwise(F.col("split"))
     place = F.when(F.col("split") == "train", F.xxhash64(batch)).otherwise(F.xxhash64(KEY, TIME))
     rows = data.select("x_scaled", "y_scaled", group.alias("_g"), place.alias("_place")).repartition("_place")
-    grams = ridge.gram_by_group(rows, p.d, group_col="_g")
-    batches = [grams[k] for k in sorted(k for k in grams if k.startswith("b"))]
-    return batches, grams["val"]
-
-
-def mean_batch_rows(batches: list[ridge.Gram]) -> float:
-    """The batch size that was really used; hashing makes single batches a little larger or smaller."""
-    return sum(g.n for g in batches) / len(batches)
-
-
-def _minibatch_result(spark: SparkSession, tables_dir: str, run_id: int = 1):
-    p = prepare_data(spark, tables_dir)
+    number = F.when(F.col("group").startswith("b"), F.substring("group", 2, 20).cast("long"))
+    block = F.coalesce(F.floor(number / BATCHES_PER_BLOCK), F.lit(-1)).cast("int")
+    path = os.path.join(folder, uuid.uuid4().hex)
+    write_partitions(ridge.gram_sums(rows, p.d, group_col="_g").withColumn("batch", number).withColumn("block", block), path, ["block"])
+    stored = read_stored(data.sparkSession, path)
+    val = stored.filter((F.col("block") == -1) & (F.col("group") == "val")).first()
+    if val is None:
+        raise ValueError("no validation rows to stop training by")
+    return ridge.StoredBatches(stored.filter(F.col("block") >= 0)), ridge.as_gram(val["gram"])
+
+
+def _minibatch_result(spark: SparkSession, tables_dir: str, run_id: int = 1, p: Prepared | None = None):
+    p = p or prepare_data(spark, tables_dir)
     cfg = [r for r in _run_configs(spark, tables_dir) if r["run_id"] == run_id][0]
-    batches, val = minibatch_grams(p, cfg["batch_size"], cfg["seed"])
+    batches, val = minibatch_grams(p, cfg["batch_size"], cfg["seed"], job_folder(spark, "minibatches", tables_dir))
     res = ridge.minibatch_descent(batches, val, cfg["alpha"], cfg["learning_rate"], cfg["max_epochs"], cfg["patience"], cfg["tol"], cfg["seed"])
-    return p, cfg, res, mean_batch_rows(batches)
+    settings = {k: cfg[k] for k in ("alpha", "learning_rate", "max_epochs", "batch_size", "patience", "tol", "seed")}
+    settings |= {"best_epoch": res.best_epoch, "epochs_run": len(res.history), "mean_batch_rows": batches.total().n / len(batches)}
+    return p, res, settings
 
 
 def ridge_minibatch_descent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shuffled mini-batch descent with early stopping (run 1 settings): the loss curve."""
-    _, _, res, _ = _minibatch_result(spark, tables_dir)
+    _, res, _ = _minibatch_result(spark, tables_dir)
     return spark.createDataFrame(_history_rows(res), "epoch int, train_loss double, val_loss double, is_best boolean")
 
 
-def store_model(spark: SparkSession, folder: str, model: ridge.RidgeModel, p: Prepared, settings: dict) -> None:
-    """Weights, settings and dummy vocabulary as tables."""
-    write_table(model.terms(spark, p.scaled_names), os.path.join(folder, "weights"))
-    params = [(k, float(v)) for k, v in settings.items()]
-    write_table(spark.createDataFrame(params, "name string, value double"), os.path.join(folder, "settings"))
-    write_table(p.vocabulary_table, os.path.join(folder, "vocabulary"))
-    write_table(p.stats, os.path.join(folder, "scaler"))
-    if model.history:
-        hist = [(h.epoch, h.train_loss, h.val_loss) for h in model.history]
-        write_table(spark.createDataFrame(hist, "epoch int, train_loss double, val_loss double"), os.path.join(folder, "history"))
+def store_model(spark: SparkSession, folder: str, model: ridge.RidgeModel, p: Prepared, settings: dict) -> StoredModel:
+    """Store a model with its scaler, vocabulary and settings, and read it back."""
+    save_model(spark, folder, model, p.stats, p.vocabulary_table, p.scaled_names, p.spec, p.vocabulary.reference, settings)
+    return load_model(spark, folder)
 
 
-def load_model(spark: SparkSession, folder: str) -> tuple[ridge.RidgeModel, DataFrame]:
-    """Reload stored weights; returns the model and the weight table as read."""
-    weights = read_stored(spark, os.path.join(folder, "weights"), ridge_terms_schema())
-    rows = weights.orderBy("position").collect()
-    settings = {r["name"]: r["value"] for r in read_stored(spark, os.path.join(folder, "settings")).collect()}
-    beta = np.array([r["weight"] for r in rows if r["position"] >= 0])
-    b = [r["weight"] for r in rows if r["position"] < 0][0]
-    return ridge.RidgeModel(beta, b, settings.get("alpha", float("nan"))), weights
-
-
-def ridge_terms_schema():
-    from pyspark.sql import types as T
-
-    return T.StructType(
-        [T.StructField("position", T.IntegerType()), T.StructField("term", T.StringType()), T.StructField("weight", T.DoubleType())]
-    )
+def train_and_store(spark: SparkSession, tables_dir: str, folder: str, p: Prepared | None = None) -> StoredModel:
+    """Mini-batch descent with early stopping (run 1 settings); the stored model, with its loss history."""
+    p, res, settings = _minibatch_result(spark, tables_dir, p=p)
+    return store_model(spark, folder, res.model, p, settings)
 
 
 def train_ridge_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Training job: mini-batch descent with early stopping, then store weights, intercept,
     settings, vocabulary, scaler and loss history. Returns the stored weights."""
-    p, cfg, res, batch_rows = _minibatch_result(spark, tables_dir)
-    folder = out_dir or job_folder(spark, "train_ridge_model", tables_dir)
-    settings = {k: cfg[k] for k in ("alpha", "learning_rate", "max_epochs", "batch_size", "patience", "tol", "seed")}
-    settings["best_epoch"] = res.best_epoch
-    settings["epochs_run"] = len(res.history)
-    settings["mean_batch_rows"] = batch_rows
-    store_model(spark, folder, res.model, p, settings)
-    return load_model(spark, folder)[1]
+    return train_and_store(spark, tables_dir, out_dir or job_folder(spark, "train_ridge_model", tables_dir)).weights(spark)
 
 
 def model_store_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the exact model's weights, alpha and vocabulary, and read the weights back."""
+    """Store the exact model with all that it needs to score, and read its weights back."""
     p = prepare_data(spark, tables_dir)
-    model = fit_closed_form(p)
     folder = out_dir or job_folder(spark, "model_store_roundtrip", tables_dir)
-    store_model(spark, folder, model, p, {"alpha": 1.0})
-    return load_model(spark, folder)[1]
+    return store_model(spark, folder, fit_closed_form(p), p, {"alpha": 1.0}).weights(spark)
+
+
+def forecast_new_stations(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train on the cached stations, then predict PM2.5 at the stations of the feed path.
+
+    The predictions come from the stored model alone: nothing of the new
+    stations enters its weights or statistics. They are stored by station.
+    """
+    folder = out_dir or job_folder(spark, "forecast_new_stations", tables_dir)
+    stored = train_and_store(spark, tables_dir, os.path.join(folder, "model"))
+    predictions = stored.score(build_features(feed_panel(spark, tables_dir), stored.spec))
+    write_table(predictions.repartitionByRange(KEY, TIME).sortWithinPartitions(KEY, TIME), os.path.join(folder, "predictions"))
+    return read_stored(spark, os.path.join(folder, "predictions"), predictions.schema)

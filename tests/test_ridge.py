@@ -76,9 +76,17 @@ def test_nonfinite_loss_raises(spark):
         ridge.full_batch_descent(g, g, 0.0, 1e6, 50, 100, 0.0)
 
 
-def test_batch_size_holds_for_many_rows(spark):
+def test_batch_size_holds_for_many_rows(spark, scratch_dir, monkeypatch):
     columns = ("id AS station_id", "timestamp_seconds(id) AS ts", "array(double(id)) AS x_scaled", "double(id) AS y_scaled", "if(id < 5000, 'train', 'val') AS split")
     rows = spark.range(5100).selectExpr(*columns)
-    batches, val = training.minibatch_grams(SimpleNamespace(model_data=lambda: rows, d=1), 2, seed=1)
-    assert sum(g.n for g in batches) == 5000 and val.n == 100
-    assert training.mean_batch_rows(batches) < 3
+    prepared = SimpleNamespace(model_data=lambda: rows, d=1)
+    batches, val = training.minibatch_grams(prepared, 2, seed=1, folder=scratch_dir)
+    assert batches.total().n == 5000 and val.n == 100
+    assert batches.total().n / len(batches) < 3
+
+    # smaller blocks hold the same batches, each visited once an epoch
+    monkeypatch.setattr(training, "BATCHES_PER_BLOCK", 700)
+    cut, _ = training.minibatch_grams(prepared, 2, seed=1, folder=scratch_dir)
+    assert len(cut.blocks) == 4 and len(cut) == len(batches)
+    visited = [sorted(g.matrix.tobytes() for g in b.shuffled(np.random.default_rng(0))) for b in (batches, cut)]
+    assert visited[0] == visited[1]

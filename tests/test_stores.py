@@ -36,7 +36,9 @@ def test_scaler_and_model_round_trip(spark, sf0001, scratch_dir):
     p = training.prepare_data(spark, sf0001)
     assert sorted(stats.collect()) == sorted(p.stats.collect())
     weights = training.model_store_roundtrip(spark, sf0001, scratch_dir)
-    model, _ = training.load_model(spark, scratch_dir)
+    stored = training.load_model(spark, scratch_dir)
+    model = stored.model
+    assert stored.scaler == p.scaler and stored.vocabulary == p.vocabulary and stored.spec == p.spec
     direct = training.fit_closed_form(p)
     assert sorted(weights.collect()) == sorted(direct.terms(spark, p.scaled_names).collect())
     data = p.model_data()
