@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.config import AIR_MEASURES, DEFAULT_TZ, KEY, WEATHER_MEASURES
+from panelcast.sources.store import read_if_present
 
+REQUEST_KEY = [KEY, "feed", "window_start", "window_end"]
 FEEDS = {"weather": WEATHER_MEASURES, "air_quality": AIR_MEASURES}
 
 ATTEMPTS = T.StructType(
@@ -146,11 +148,14 @@ def fetch_feeds(
     max_attempts: int = 5,
     backoff: float = 2.0,
     sleep: Callable[[float], None] = time.sleep,
+    tasks: int = 64,
 ) -> DataFrame:
-    """Run every request on the executors and land one row per attempt.
+    """Run every request on the executors: one row per attempt.
 
-    Extra columns of the request table travel with the request to the
-    transport.
+    The requests are dealt over ``tasks`` tasks; no more of them than the cluster
+    has cores call the service at the same time. Extra columns of the request
+    table travel with the request to the transport. Every action on the result
+    calls the service again; ``land_feeds`` stores it.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -164,4 +169,25 @@ def fetch_feeds(
                 frame["requested_at"] = pd.to_datetime(frame["requested_at"], utc=True)
             yield frame
 
-    return requests.mapInPandas(run, ATTEMPTS)
+    return requests.repartition(tasks, *REQUEST_KEY).mapInPandas(run, ATTEMPTS)
+
+
+def land_feeds(requests: DataFrame, transport: Callable[[dict], tuple[int, str | None]], folder: str, **options: object) -> DataFrame:
+    """Fetch what has not been answered yet, land every attempt in ``folder`` and return all that has landed there.
+
+    The service is called while landing and never by readers of the result. A
+    request with a successful attempt in ``folder`` is not made again, so a
+    later call retries only what failed or is new. Requests fall into rounds of
+    ``per_round``, each landed before the next begins; a job that stops loses
+    at most one round. ``options`` are those of ``fetch_feeds``.
+    """
+    spark = requests.sparkSession
+    per_round = options.pop("per_round", 100_000)
+    answered = read_if_present(spark, folder, ATTEMPTS).filter("status = 200").select(*REQUEST_KEY).distinct()
+    open_requests = requests.join(answered, REQUEST_KEY, "left_anti").persist()
+    rounds = -(-open_requests.count() // per_round)
+    for number in range(rounds):
+        due = open_requests.filter(F.pmod(F.xxhash64(*REQUEST_KEY), F.lit(rounds)) == number)
+        fetch_feeds(due, transport, **options).write.mode("append").parquet(folder)
+    open_requests.unpersist()
+    return read_if_present(spark, folder, ATTEMPTS)

@@ -1,5 +1,9 @@
+import os
+import uuid
 from datetime import date, datetime, timezone
 
+from pyspark.sql import functions as F
+
 from panelcast.sources import feeds
 
 
@@ -50,3 +54,31 @@ def test_fetch_on_executors(spark):
     out = feeds.fetch_feeds(reqs, lambda r: (200, '{"hourly": {"time": []}}'), sleep=lambda s: None).collect()
     assert len(out) == 2 * 2 * 2 and {r.status for r in out} == {200}
     assert len({r.payload_id for r in out}) == len(out)
+
+
+def test_landed_attempts_are_fetched_once(spark, scratch_dir):
+    calls = os.path.join(scratch_dir, "calls")
+    os.makedirs(calls)
+
+    def transport(request):
+        """Notes each call as a file; station 2 fails until the file ``mended`` is there."""
+        open(os.path.join(calls, uuid.uuid4().hex), "w").close()
+        failed = request["station_id"] == 2 and not os.path.exists(os.path.join(scratch_dir, "mended"))
+        return (503, None) if failed else (200, '{"hourly": {"time": []}}')
+
+    stations = spark.createDataFrame([(i, 10.0, 106.0, "UTC") for i in range(1, 5)], "station_id long, lat double, lon double, tz string")
+    requests = feeds.request_table(stations, date(2024, 3, 1), date(2024, 3, 10))
+    options = {"max_attempts": 2, "sleep": lambda s: None, "tasks": 4, "per_round": 6}
+    landed = feeds.land_feeds(requests, transport, scratch_dir + "/landed", **options)
+    assert landed.count() == landed.count() == 3 * 4 + 4 * 2 == len(os.listdir(calls))
+    open(os.path.join(scratch_dir, "mended"), "w").close()
+    again = feeds.land_feeds(requests, transport, scratch_dir + "/landed", **options)
+    assert again.count() == 20 + 4 == len(os.listdir(calls))
+    assert again.filter("status = 200").select(*feeds.REQUEST_KEY).distinct().count() == 16
+
+
+def test_requests_spread_over_tasks(spark):
+    stations = spark.createDataFrame([(i, 10.0, 106.0, "UTC") for i in range(50)], "station_id long, lat double, lon double, tz string").coalesce(1)
+    fetched = feeds.fetch_feeds(feeds.request_table(stations, date(2024, 3, 1), date(2024, 3, 7)), lambda r: (200, None), tasks=5)
+    sizes = [r["count"] for r in fetched.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 5 and sum(sizes) == 100

@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.operators import panel
 from panelcast.plans import ingest, training
 from panelcast.sources.store import read_stored, write_partitions
 from helpers import reading, readings_df
@@ -27,10 +28,19 @@ def test_load_panel_cache_round_trip_and_rerun(spark, sf0001, scratch_dir):
     assert again.count() == n_first
     stations = [int(d.split("=")[1]) for d in os.listdir(os.path.join(scratch_dir, "panel")) if d.startswith("station_id=")]
     assert sorted(stations) == sorted(r[0] for r in expected.select("station_id").distinct().collect())
-    reasons = {r.reason for r in read_stored(spark, os.path.join(scratch_dir, "quarantine")).collect()}
+    reasons = {r.reason for r in read_stored(spark, os.path.join(scratch_dir, "quarantine")).filter("_live").collect()}
     assert reasons <= {"off_hour", "out_of_span"} and reasons
 
 
+def test_a_clean_load_empties_the_quarantine_of_its_stations(spark, scratch_dir):
+    first = readings_df(spark, [reading(1, 0.5, pm=1.0), reading(2, 0.5, pm=1.0), reading(2, 1, pm=1.0)])
+    kept = ingest.store_rejected(panel.rejected_readings(first), first, scratch_dir)
+    assert sorted(r.station_id for r in kept.collect()) == [1, 2]
+    clean = readings_df(spark, [reading(1, 1, pm=1.0)])
+    kept = ingest.store_rejected(panel.rejected_readings(clean), clean, scratch_dir)
+    assert [(r.station_id, r.reason) for r in kept.collect()] == [(2, "off_hour")]
+
+
 def test_scaler_and_model_round_trip(spark, sf0001, scratch_dir):
     stats = training.scaler_store_roundtrip(spark, sf0001, scratch_dir)
     p = training.prepare_data(spark, sf0001)
