@@ -66,6 +66,11 @@ class Span:
     start: datetime = SPAN_START
     end: datetime = SPAN_END
 
+    @classmethod
+    def of_micros(cls, start: int, end: int) -> Span:
+        """The grid between two instants given in microseconds since 1970."""
+        return cls(*(datetime.fromtimestamp(us / 1_000_000, timezone.utc) for us in (start, end)))
+
     @property
     def start_micros(self) -> int:
         return epoch_micros(self.start)

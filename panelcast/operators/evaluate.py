@@ -60,6 +60,29 @@ def alert_labels(pairs: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFr
     return pairs.select("forecast_id", is_bad(F.col("y"), threshold).alias("y_bad"), is_bad(F.col("pred"), threshold).alias("pred_bad"))
 
 
+HEADLINE = ("rmse_model", "rmse_baseline", "rmse_improv", "r2", "mae", "f1_bad", "recall_bad", "n_test")
+
+
+def headline_metrics(rows: DataFrame, keys: list[str], threshold: float | Column = ALERT_THRESHOLD) -> DataFrame:
+    """Per group, a model (``pred``) and persistence (``base``) against the target (``y``), in one aggregation."""
+    e = residual()
+    counts = confusion_exprs(threshold=threshold)
+    sums = rows.groupBy(*keys).agg(
+        rmse_expr(e).alias("rmse_model"),
+        rmse_expr(residual(pred="base")).alias("rmse_baseline"),
+        r2_expr(F.col("y"), e).alias("r2"),
+        mae_expr(e).alias("mae"),
+        *[counts[k].alias(k) for k in ("tp", "fp", "fn")],
+        F.count("*").alias("n_test"),
+    )
+    derived = {
+        "rmse_improv": improvement_expr(F.col("rmse_model"), F.col("rmse_baseline")),
+        "f1_bad": f1_expr(F.col("tp"), F.col("fp"), F.col("fn")),
+        "recall_bad": recall_expr(F.col("tp"), F.col("fn")),
+    }
+    return sums.withColumns(derived).select(*keys, *HEADLINE)
+
+
 def error_summary(pairs: DataFrame, keys: list[str], threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """One aggregation with every error and alert count a report needs."""
     e = residual()

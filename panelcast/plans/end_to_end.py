@@ -42,27 +42,7 @@ def forecast_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str | Non
     # every report reads the stored predictions
     write_table(rows, os.path.join(folder, "test_predictions"))
     rows = read_stored(spark, os.path.join(folder, "test_predictions"), rows.schema)
-    e = evaluate.residual()
-    eb = evaluate.residual(pred="base")
-    conf = evaluate.confusion_exprs()
-    summary = rows.agg(
-        evaluate.rmse_expr(e).alias("rmse_model"),
-        evaluate.rmse_expr(eb).alias("rmse_baseline"),
-        evaluate.r2_expr(F.col("y"), e).alias("r2"),
-        evaluate.mae_expr(e).alias("mae"),
-        *[v.alias(k) for k, v in conf.items()],
-        F.count(F.lit(1)).alias("n_test"),
-    )
-    written["summary"] = summary.select(
-        "rmse_model",
-        "rmse_baseline",
-        evaluate.improvement_expr(F.col("rmse_model"), F.col("rmse_baseline")).alias("rmse_improv"),
-        "r2",
-        "mae",
-        evaluate.f1_expr(F.col("tp"), F.col("fp"), F.col("fn")).alias("f1_bad"),
-        evaluate.recall_expr(F.col("tp"), F.col("fn")).alias("recall_bad"),
-        "n_test",
-    )
+    written["summary"] = evaluate.headline_metrics(rows, [])
     written["class_report"] = evaluate.classification_report(rows, [])
     written["per_station"] = evaluate.per_series_table(rows, [KEY])
 

@@ -131,29 +131,7 @@ def evaluate_model_forecast(spark: SparkSession, tables_dir: str, out_dir: str |
     predictions = test_predictions(spark, tables_dir)
     write_table(predictions, os.path.join(folder, "test_predictions"))
     rows = read_stored(spark, os.path.join(folder, "test_predictions"), predictions.schema)  # every report reads these
-    e = evaluate.residual()
-    eb = evaluate.residual(pred="base")
-    conf = evaluate.confusion_exprs(threshold=threshold)
-    agg = rows.agg(
-        evaluate.rmse_expr(e).alias("rmse_model"),
-        evaluate.rmse_expr(eb).alias("rmse_baseline"),
-        evaluate.r2_expr(F.col("y"), e).alias("r2"),
-        evaluate.mae_expr(e).alias("mae"),
-        conf["tp"].alias("tp"),
-        conf["fp"].alias("fp"),
-        conf["fn"].alias("fn"),
-        F.count(F.lit(1)).alias("n_test"),
-    )
-    summary = agg.select(
-        "rmse_model",
-        "rmse_baseline",
-        evaluate.improvement_expr(F.col("rmse_model"), F.col("rmse_baseline")).alias("rmse_improv"),
-        "r2",
-        "mae",
-        evaluate.f1_expr(F.col("tp"), F.col("fp"), F.col("fn")).alias("f1_bad"),
-        evaluate.recall_expr(F.col("tp"), F.col("fn")).alias("recall_bad"),
-        "n_test",
-    )
+    summary = evaluate.headline_metrics(rows, [], threshold)
     write_table(summary, os.path.join(folder, "summary"))
     write_table(evaluate.classification_report(rows, [], threshold), os.path.join(folder, "class_report"))
     write_table(evaluate.per_series_table(rows, [KEY], threshold), os.path.join(folder, "per_station"))
