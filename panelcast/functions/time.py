@@ -63,8 +63,3 @@ def local_weekday(ts: Column | str, tz: str | Column) -> Column:
 
 def local_month(ts: Column | str, tz: str | Column) -> Column:
     return F.month(F.date_from_unix_date(local_day_number(ts, tz).cast("int")))
-
-
-def hours_between(later: Column, earlier: Column) -> Column:
-    """Fractional hours from ``earlier`` to ``later``."""
-    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(float(HOUR_MICROS))

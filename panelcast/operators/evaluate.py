@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from panelcast.config import ALERT_THRESHOLD, KEY, METRIC_EPS, TARGET, TIME
 from panelcast.functions.physics import is_bad, nan_to_null
 
-CLASS_LABELS = ("Good/Moderate", "Unhealthy", "accuracy", "macro avg", "weighted avg")
-
 
 def residual(y: str = "y", pred: str = "pred") -> Column:
     return F.col(pred) - F.col(y)

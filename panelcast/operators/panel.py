@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelcast.config import CITY, HOUR_MICROS, KEY, MEASURES, TARGET, TIME, Span
 from panelcast.functions.physics import nan_to_null
-from panelcast.functions.time import on_whole_hour, ts_literal, within
+from panelcast.functions.time import on_whole_hour, within
 
 SPAN = Span()
 
@@ -274,10 +274,6 @@ def union_series(panels: dict[str, DataFrame], source_column: str = "source") ->
     return out.select(KEY, TIME, source_column, *[c for c in out.columns if c not in (KEY, TIME, source_column)])
 
 
-def span_literals(span: Span = SPAN) -> tuple[Column, Column]:
-    return ts_literal(span.start_micros), ts_literal(span.end_micros)
-
-
 def place_on_grid(station_ids: DataFrame, obs: DataFrame, stations: DataFrame, span: Span = SPAN) -> DataFrame:
     """Grid rows for ``station_ids`` filled from ``obs``, already unique per (station, hour).
 
