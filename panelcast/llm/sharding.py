@@ -46,20 +46,31 @@ def with_shard(tree: tuple[Node, ...], number: int, weight: float = 1.0) -> tupl
 
 def _least_draw(children: Column, key: Column, level: int) -> Column:
     """The child with the least draw. Draws are exponential with the child's weight as rate, so a child wins in proportion to it."""
-    uniform = lambda c: (F.shiftrightunsigned(F.xxhash64(key, F.lit(level), c["number"]), 11) + F.lit(0.5)) / F.lit(2.0**53)
-    return F.array_min(F.transform(children, lambda c: F.struct((-F.ln(uniform(c)) / c["weight"]).alias("draw"), c.alias("child"))))["child"]
+
+    def drawn(child: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(level), child["number"]), 11) + F.lit(0.5)) / F.lit(2.0**53)
+        return F.struct((-F.ln(uniform) / child["weight"]).alias("draw"), child.alias("child"))
+
+    return F.array_min(F.transform(children, drawn))["child"]
 
 
 def _literal(nodes: tuple[Node, ...]) -> Column:
     """Sibling nodes of positive weight, with all below them, as a constant column."""
-    fields = lambda n: [F.lit(n.number).alias("number"), F.lit(float(n.weight)).alias("weight")]
-    return F.array(*[F.struct(*fields(n), *([_literal(n.children).alias("children")] if n.children else [])) for n in nodes if n.weight > 0])
+
+    def constant(node: Node) -> Column:
+        below = [_literal(node.children).alias("children")] if node.children else []
+        return F.struct(F.lit(node.number).alias("number"), F.lit(float(node.weight)).alias("weight"), *below)
+
+    return F.array(*[constant(n) for n in nodes if n.weight > 0])
 
 
 def shard_of(key: Column, tree: tuple[Node, ...]) -> Column:
     """The shard that a key belongs to: region first, then rack, then shard."""
-    rack = lambda region: let(_least_draw(region["children"], key, 2), lambda k: _least_draw(k["children"], key, 3))
-    return let(_least_draw(_literal(tree), key, 1), rack)["number"]
+
+    def within(region: Column) -> Column:
+        return let(_least_draw(region["children"], key, 2), lambda rack: _least_draw(rack["children"], key, 3))
+
+    return let(_least_draw(_literal(tree), key, 1), within)["number"]
 
 
 def place_documents(docs: DataFrame, tree: tuple[Node, ...], folder: str, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -14,7 +14,7 @@ from panelcast.llm import alignment
 TEXTS = [
     "The cat sat on the mat.", "  two  spaces \n\n and\tlines ", "naïve café — ½ 漢字 🙂 é", "a▁b", "", None, " ", "x" * 300,
     "<|endoftext|> </s> <0x41> it's", "The cat sat on the mat.", "the the the cat", "\x00    x ́y", "Hello, World! 12 345",
-]
+]
 
 
 @pytest.fixture(scope="module")
