@@ -241,16 +241,19 @@ HOURLY_GRID_BACKBONE_SQL = (
     + " FROM grid g LEFT JOIN d ON d.station_id = g.station_id AND d.ts = g.ts "
     "LEFT JOIN stations s ON s.station_id = g.station_id"
 )
-PERSISTENCE_ERROR_BY_STATION_SQL = (
+REPAIRED_TARGET_SQL = (
     f"WITH b AS ({HOURLY_GRID_BACKBONE_SQL}), "
     "g AS (SELECT station_id, ts, pm2_5 AS v, epoch_us(ts) // 3600000000 AS i FROM b), "
     "n AS (SELECT *, "
     "last_value(v IGNORE NULLS) OVER w1 AS v0, last_value(CASE WHEN v IS NOT NULL THEN i END IGNORE NULLS) OVER w1 AS i0, "
     "first_value(v IGNORE NULLS) OVER w2 AS v1, first_value(CASE WHEN v IS NOT NULL THEN i END IGNORE NULLS) OVER w2 AS i1 "
     "FROM g WINDOW w1 AS (PARTITION BY station_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), "
-    "w2 AS (PARTITION BY station_id ORDER BY ts ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)), "
-    "f AS (SELECT station_id, ts, coalesce(v, CASE WHEN i0 IS NOT NULL AND i1 IS NOT NULL "
-    "THEN v0 + (v1 - v0) * (i - i0) / (i1 - i0) END, v0, v1) AS y FROM n), "
+    "w2 AS (PARTITION BY station_id ORDER BY ts ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) "
+    "SELECT station_id, ts, coalesce(v, CASE WHEN i0 IS NOT NULL AND i1 IS NOT NULL "
+    "THEN v0 + (v1 - v0) * (i - i0) / (i1 - i0) END, v0, v1) AS y FROM n"
+)
+PERSISTENCE_ERROR_BY_STATION_SQL = (
+    f"WITH f AS ({REPAIRED_TARGET_SQL}), "
     "p AS (SELECT station_id, y, lag(y) OVER (PARTITION BY station_id ORDER BY ts) AS pred, "
     "lag(ts) OVER (PARTITION BY station_id ORDER BY ts) AS pts FROM f) "
     "SELECT station_id, count(*)::BIGINT AS n, sqrt(avg((pred - y) * (pred - y))) AS rmse, avg(abs(pred - y)) AS mae "

@@ -5,7 +5,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from panelcast.plans import diagnostics, evaluation, ingest
+from panelcast.plans import diagnostics, episodes, evaluation, ingest
 
 TABLES = ["stations", "panel_readings", "feed_payloads", "forecasts", "run_configs", "saved_models", "model_terms"]
 
@@ -26,6 +26,8 @@ CASES = {
     "alert_recall": (evaluation.alert_recall, evaluation.ALERT_RECALL_SQL, ["model"]),
     "alert_f1": (evaluation.alert_f1, evaluation.ALERT_F1_SQL, ["model"]),
     "forecast_skill_by_horizon": (evaluation.forecast_skill_by_horizon, evaluation.FORECAST_SKILL_BY_HORIZON_SQL, ["model", "horizon_h"]),
+    "city_exceedance_days": (episodes.city_exceedance_days, episodes.CITY_EXCEEDANCE_DAYS_SQL, ["city", "day"]),
+    "episode_warnings": (episodes.episode_warnings, episodes.EPISODE_WARNINGS_SQL, ["station_id", "starts", "model"]),
     "top_feature_weights": (diagnostics.top_feature_weights, diagnostics.TOP_FEATURE_WEIGHTS_SQL, ["model_id", "rank"]),
 }
 
@@ -70,7 +72,7 @@ def test_query_matches_sql(spark, sf001, name):
     _compare(fn(spark, sf001).toPandas(), _duck(sf001).execute(sql).df(), key)
 
 
-@pytest.mark.parametrize("name", ["dedupe_panel_readings", "persistence_error_by_station", "panel_quality_report", "forecast_actual_pairs"])
+@pytest.mark.parametrize("name", ["dedupe_panel_readings", "persistence_error_by_station", "panel_quality_report", "forecast_actual_pairs", "city_exceedance_days", "episode_warnings"])
 def test_query_matches_sql_on_odd_rows(spark, odd_dir, name):
     fn, sql, key = CASES[name]
     _compare(fn(spark, odd_dir).toPandas(), _duck(odd_dir).execute(sql).df(), key)
