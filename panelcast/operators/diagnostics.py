@@ -1,5 +1,5 @@
 """Tables behind the diagnostic figures: residual fits, histogram, density,
-hexagonal bins, top weights, recent alerts and a robust trend.
+hexagonal bins, top weights and recent alerts.
 
 Per-group statistics (one small row per model) are joined back to the rows;
 adaptive execution broadcasts that side when its measured size is small and
@@ -13,8 +13,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -136,113 +134,3 @@ def recent_alerts(pairs: DataFrame, n: int = 720, threshold: float = ALERT_THRES
     recent = pairs.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n)
     peak = F.greatest("y", "pred")
     return recent.select(KEY, TIME, "y", "pred", peak.alias("peak"), F.coalesce(peak >= F.lit(threshold), F.lit(False)).alias("alert"))
-
-
-def _interpolate(x: Column, xs: Column, ys: Column) -> Column:
-    """Piecewise-linear interpolation of (xs, ys), ascending xs, constant beyond the ends."""
-    i = F.size(F.filter(xs, lambda a: a <= x))
-    n = F.size(xs)
-    x0, x1 = F.element_at(xs, F.greatest(i, F.lit(1))), F.element_at(xs, F.least(i + 1, n))
-    y0, y1 = F.element_at(ys, F.greatest(i, F.lit(1))), F.element_at(ys, F.least(i + 1, n))
-    t = F.when(x1 == x0, F.lit(0.0)).otherwise((x - x0) / (x1 - x0))
-    return F.when(i == 0, F.element_at(ys, 1)).when(i >= n, F.element_at(ys, n)).otherwise(y0 + t * (y1 - y0))
-
-
-def lowess(pairs: DataFrame, group: str = "model", frac: float = 0.2, iterations: int = 3, anchors: int = 50) -> DataFrame:
-    """Robust locally weighted linear trend of residuals against predictions.
-
-    Fitting at every point is quadratic, so the curve is fitted at up to
-    ``anchors`` anchor points per group (approximate quantiles of the
-    prediction) and interpolated between them. Each anchor's radius is the
-    half-width of the narrowest interval around it that holds a ``frac``
-    share of the predictions, read from a 1001-point quantile sketch per
-    group; points get tricube weights. Each robustness pass reweights
-    points by the bisquare of their residual from the curve over six times
-    the median absolute residual; that weight is computed once per point.
-    Output: one row per (group, anchor).
-
-    The per-anchor tables hold at most ``anchors`` rows per group; each pass
-    materialises them as small local tables so that the plan does not grow
-    with the number of passes.
-    """
-    from pyspark import StorageLevel
-
-    pts = pairs.select(group, F.col("pred").alias("_x"), _e().alias("_r")).persist(StorageLevel.MEMORY_AND_DISK)
-    qs = [i / 1000 for i in range(1001)]
-    sketch = pts.groupBy(group).agg(F.percentile_approx("_x", qs, 10000).alias("_q")).collect()
-    anchor_rows = []
-    for row in sketch:
-        grid = np.asarray(row["_q"], dtype=float)
-        picks = np.unique(grid[np.linspace(0, len(grid) - 1, anchors).round().astype(int)])
-        anchor_rows.append((row[group], [(float(a), _radius(grid, float(a), frac)) for a in picks]))
-    key_type = pairs.schema[group].dataType.simpleString()
-    anchor_tab = pairs.sparkSession.createDataFrame(anchor_rows, f"{group} {key_type}, _a array<struct<x: double, h: double>>")
-
-    def spread(weighted: DataFrame) -> DataFrame:
-        return weighted.join(anchor_tab, group).select(group, "_x", "_r", "_d", F.posexplode("_a").alias("anchor", "_ah")).select(
-            group, "_x", "_r", "_d", "anchor", F.col("_ah.x").alias("_ax"), F.col("_ah.h").alias("_h")
-        )
-
-    weighted = pts.withColumn("_d", F.lit(1.0))
-    dist = F.abs(F.col("_x") - F.col("_ax"))
-    previous = None
-    for it in range(iterations + 1):
-        frame = spread(weighted)
-        u = F.when(F.col("_h") > 0, dist / F.col("_h")).otherwise(F.lit(0.0))
-        t = F.lit(1.0) - u * u * u
-        w = F.when(u < 1, t * t * t).otherwise(F.lit(0.0)) * F.col("_d")
-        sums = frame.select(group, "anchor", "_ax", w.alias("_w"), "_x", "_r").groupBy(group, "anchor").agg(
-            F.first("_ax").alias("x"),
-            F.sum("_w").alias("s0"),
-            F.sum(F.col("_w") * F.col("_x")).alias("s1"),
-            F.sum(F.col("_w") * F.col("_x") * F.col("_x")).alias("s2"),
-            F.sum(F.col("_w") * F.col("_r")).alias("t0"),
-            F.sum(F.col("_w") * F.col("_x") * F.col("_r")).alias("t1"),
-        )
-        xbar, rbar = F.col("s1") / F.col("s0"), F.col("t0") / F.col("s0")
-        var = F.col("s2") / F.col("s0") - xbar * xbar
-        slope = F.when(var > F.lit(1e-12), (F.col("t1") / F.col("s0") - xbar * rbar) / var).otherwise(F.lit(0.0))
-        fit = F.when(F.col("s0") > 0, rbar + slope * (F.col("x") - xbar))
-        fitted = _small(sums.select(group, F.col("anchor").cast("int").alias("anchor"), "x", fit.alias("fit")))
-        if it == iterations:
-            pts.unpersist()
-            if previous is not None:
-                previous.unpersist()
-            return fitted
-        curve = fitted.filter(F.col("fit").isNotNull()).groupBy(group).agg(F.sort_array(F.collect_list(F.struct("x", "fit"))).alias("_c"))
-        curve = _small(curve.select(group, F.col("_c.x").alias("_cx"), F.col("_c.fit").alias("_cf")))
-        res = pts.join(curve, group).select(
-            group, "_x", "_r", F.abs(F.col("_r") - _interpolate(F.col("_x"), F.col("_cx"), F.col("_cf"))).alias("_res")
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        scale = _small(res.groupBy(group).agg(F.percentile_approx("_res", F.lit(0.5), 10000).alias("_s")))
-        z = F.when(F.col("_s") > 0, F.col("_res") / (F.lit(6.0) * F.col("_s"))).otherwise(F.lit(0.0))
-        bisquare = F.when(z < 1, F.pow(F.lit(1.0) - z * z, 2)).otherwise(F.lit(0.0))
-        weighted = res.join(scale, group).select(group, "_x", "_r", bisquare.alias("_d"))
-        if previous is not None:
-            previous.unpersist()
-        previous = res
-    raise AssertionError("unreachable")
-
-
-def _radius(grid: np.ndarray, a: float, frac: float) -> float:
-    """Smallest d with a ``frac`` share of the sketched distribution inside [a - d, a + d]."""
-    cdf = np.linspace(0.0, 1.0, len(grid))
-
-    def share(d: float) -> float:
-        return float(np.interp(a + d, grid, cdf) - np.interp(a - d, grid, cdf))
-
-    lo, hi = 0.0, float(max(grid[-1] - a, a - grid[0], 0.0))
-    if hi == 0.0:
-        return 0.0
-    for _ in range(60):
-        mid = (lo + hi) / 2
-        if share(mid) >= frac:
-            hi = mid
-        else:
-            lo = mid
-    return hi
-
-
-def _small(df: DataFrame) -> DataFrame:
-    """Materialise a table of bounded size (anchors times groups) as a local one."""
-    return df.sparkSession.createDataFrame(df.collect(), df.schema)

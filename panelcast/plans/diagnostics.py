@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import diagnostics, persistence
+from panelcast.operators.lowess import lowess
 from panelcast.plans.evaluation import pairs
 from panelcast.plans.ingest import cache_panel
 from panelcast.sources.store import job_folder, read_stored, write_table
@@ -46,7 +47,7 @@ def recent_alert_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 def residual_lowess(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Robust locally weighted trend (fraction 0.2, three robustness passes) of residuals
     against predictions, per forecast model."""
-    return diagnostics.lowess(pairs(spark, tables_dir))
+    return lowess(pairs(spark, tables_dir))
 
 
 DIAGNOSTICS = {
@@ -91,7 +92,7 @@ def export_diagnostics(spark: SparkSession, tables_dir: str, out_dir: str | None
         "actual_vs_predicted_hexbin": diagnostics.hexbin(shared),
         "top_feature_weights": top_feature_weights(spark, tables_dir),
         "recent_alert_window": recent_alert_window(spark, tables_dir),
-        "residual_lowess": diagnostics.lowess(shared),
+        "residual_lowess": lowess(shared),
     }
     try:
         return write_diagnostics(spark, tables, folder)

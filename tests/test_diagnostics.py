@@ -84,17 +84,6 @@ def test_recent_alerts(spark):
     assert [r.alert for r in out] == [True, False, True, False]
 
 
-def test_lowess_recovers_a_trend(spark):
-    rng = np.random.default_rng(4)
-    pred = rng.uniform(0, 10, 800)
-    resid = 0.5 * pred - 2 + rng.normal(0, 0.2, 800)
-    resid[:8] += 50  # a few gross outliers that the robustness passes down-weight
-    df = _pairs(spark, pred - resid, pred)
-    out = diagnostics.lowess(df).orderBy("anchor").collect()
-    for r in out[2:-2]:
-        assert r.fit == pytest.approx(0.5 * r.x - 2, abs=0.3)
-
-
 def test_kde_of_equal_residuals_has_no_density(spark):
     out = diagnostics.kde(_pairs(spark, [1] * 5, [2] * 5)).collect()
     assert len(out) == 200 and all(r.density is None for r in out)
