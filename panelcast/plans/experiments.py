@@ -26,6 +26,14 @@ CONSTANT = 1e-12
 MODELS = "fit string, weights array<double>, intercept double, n_train long"
 
 
+def moments(train: Gram) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and sample variance of each input, then of the target."""
+    n = train.n
+    mean = np.append(train.sx, train.sy) / n
+    squares = np.append(np.diag(train.xx), train.yy)
+    return mean, np.maximum(squares / n - mean**2, 0) * n / (n - 1)
+
+
 def refit(train: Gram, alpha: float, floors: np.ndarray) -> tuple[np.ndarray, float]:
     """The exact ridge model of some rows, for inputs and target on the scale that ``train`` is given in.
 
@@ -33,10 +41,8 @@ def refit(train: Gram, alpha: float, floors: np.ndarray) -> tuple[np.ndarray, fl
     scaler had been fitted on them alone; ``floors`` are the least deviations of
     inputs and target. Inputs that are constant over the rows get weight 0.
     """
-    d, n = train.d, train.n
-    mean = np.append(train.sx, train.sy) / n
-    squares = np.append(np.diag(train.xx), train.yy)
-    variance = np.maximum(squares / n - mean**2, 0) * n / (n - 1)
+    d = train.d
+    mean, variance = moments(train)
     varies = variance[:d] > CONSTANT
     std = np.maximum(np.sqrt(variance), floors)
     # columns (x - mean) / std as a linear map of [x, 1, y]; constant inputs become 0
