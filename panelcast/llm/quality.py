@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.runs import WORD, let, run_folder, stored
@@ -38,7 +38,8 @@ class Rules:
     max_word_distance: float = 0.4
     steady_words: int = 100
     common_words: int = 16
-    #: A language with fewer words in the corpus is compared with the whole corpus.
+    #: Texts of a language with fewer words in the corpus are compared with the characters of the
+    #: whole corpus; their words are not compared, since other languages have other common words.
     min_reference_words: int = 2000
 
 
@@ -135,8 +136,8 @@ def judge_documents(docs: DataFrame, folder: str, rules: Rules = Rules(), text:
 
     ``base_failed`` marks texts that are too short or repeat themselves too
     much; ``kept`` is false for those and for texts too far from the reference
-    of their language. Null texts count as empty and fail. A null language is
-    a language of its own. Equal rows get equal verdicts; an empty table gives
+    of their language, or of the whole corpus if their language is rare. Null
+    texts count as empty and fail. A null language is a language of its own. Equal rows get equal verdicts; an empty table gives
     none. Results of the one pass that measures the texts are stored under
     ``folder``.
     """
@@ -149,13 +150,15 @@ def judge_documents(docs: DataFrame, folder: str, rules: Rules = Rules(), text:
     reference = measured.groupBy(F.col("lang").alias("ref_lang")).agg(
         F.sum("n_words").alias("ref_words"), *[F.sum(f"c_{c}").alias(f"r_{c}") for c in CLASSES], F.array(*[F.sum(F.get("w", F.lit(i))) for i in range(n)]).alias("r_w")
     )
+    known = F.col("ref_words") >= rules.min_reference_words
+    every = Window.partitionBy()  # one row per language
+    reference = reference.withColumns({f"r_{c}": F.when(known, F.col(f"r_{c}")).otherwise(F.sum(f"r_{c}").over(every)) for c in CLASSES})
     judged = measured.join(reference, measured["lang"] == reference["ref_lang"], "left")
     class_distance = js_distance(F.array(*[f"c_{c}" for c in CLASSES]), F.array(*[f"r_{c}" for c in CLASSES]))
     word_distance = js_distance(F.col("w"), F.col("r_w"))
-    known = F.col("ref_words") >= rules.min_reference_words
     failed = (F.col("n_words") < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"))
     return (
-        judged.withColumn("class_distance", F.when(known & (F.col("word_chars") >= rules.min_chars), class_distance))
+        judged.withColumn("class_distance", F.when(F.col("word_chars") >= rules.min_chars, class_distance))
         .withColumn("word_distance", F.when(known & (F.col("n_words") > 0), word_distance))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (F.coalesce("class_distance", F.lit(0.0)) <= rules.max_class_distance) & (F.coalesce("word_distance", F.lit(0.0)) <= word_limit(F.col("n_words"), rules)))

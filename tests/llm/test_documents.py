@@ -31,6 +31,18 @@ def test_short_texts_without_common_words_are_dropped(documents, scratch_dir):
     assert {r.doc_id for r in quality.judge_documents(docs, scratch_dir).filter("not kept").select("doc.doc_id").collect()} == {99}
 
 
+def test_junk_of_a_rare_language_is_dropped(documents, scratch_dir):
+    # made-up texts: common words, a rare language with words of its own, and junk under rare tags
+    rng = random.Random(5)
+
+    def text(n, syllables):
+        return " ".join("".join(rng.choice(syllables) for _ in range(3)) for _ in range(n))
+
+    junk = [(90 + i, " ".join(f"{rng.randrange(10**6)}|#{rng.randrange(10**6)}" for _ in range(60)), f"x{i}", None) for i in range(3)]
+    docs = documents([(i, text(100, ["da", "be"]), "en", None) for i in range(40)] + [(80, text(100, ["ku", "lo", "ši"]), "rare", None), *junk])
+    assert {r.doc_id for r in quality.judge_documents(docs, scratch_dir).filter("not kept").select("doc.doc_id").collect()} == {90, 91, 92}
+
+
 def test_mix_meets_targets_and_repeats(documents, scratch_dir):
     sizes = {"a": 200, "b": 400, "c": 300, None: 100}
     docs = documents([(1000 * k + i, "w " * (1 + i % 5), None, s) for k, (s, n) in enumerate(sizes.items()) for i in range(n)] + [(None, None, None, "a")])
