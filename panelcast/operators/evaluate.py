@@ -61,44 +61,60 @@ def alert_labels(pairs: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFr
 HEADLINE = ("rmse_model", "rmse_baseline", "rmse_improv", "r2", "mae", "f1_bad", "recall_bad", "n_test")
 
 
-def headline_metrics(rows: DataFrame, keys: list[str], threshold: float | Column = ALERT_THRESHOLD) -> DataFrame:
-    """Per group, a model (``pred``) and persistence (``base``) against the target (``y``), in one aggregation."""
-    e = residual()
-    counts = confusion_exprs(threshold=threshold)
-    sums = rows.groupBy(*keys).agg(
-        rmse_expr(e).alias("rmse_model"),
-        rmse_expr(residual(pred="base")).alias("rmse_baseline"),
-        r2_expr(F.col("y"), e).alias("r2"),
-        mae_expr(e).alias("mae"),
-        *[counts[k].alias(k) for k in ("tp", "fp", "fn")],
-        F.count("*").alias("n_test"),
-    )
+def headline(errors: DataFrame, keys: list[str]) -> DataFrame:
+    """The headline metrics of each group of an error summary with ``rmse_baseline``."""
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     derived = {
-        "rmse_improv": improvement_expr(F.col("rmse_model"), F.col("rmse_baseline")),
-        "f1_bad": f1_expr(F.col("tp"), F.col("fp"), F.col("fn")),
-        "recall_bad": recall_expr(F.col("tp"), F.col("fn")),
+        "rmse_model": F.col("rmse"),
+        "rmse_improv": improvement_expr(F.col("rmse"), F.col("rmse_baseline")),
+        "f1_bad": f1_expr(tp, fp, fn),
+        "recall_bad": recall_expr(tp, fn),
+        "n_test": F.col("n"),
     }
-    return sums.withColumns(derived).select(*keys, *HEADLINE)
+    return errors.withColumns(derived).select(*keys, *HEADLINE)
 
 
-def error_summary(pairs: DataFrame, keys: list[str], threshold: float = ALERT_THRESHOLD) -> DataFrame:
-    """One aggregation with every error and alert count a report needs."""
+def headline_metrics(rows: DataFrame, keys: list[str], threshold: float | Column = ALERT_THRESHOLD) -> DataFrame:
+    """Per group, a model (``pred``) and persistence (``base``) against the target (``y``), in one aggregation."""
+    return headline(rows.groupBy(*keys).agg(*error_columns(threshold), baseline_column()), keys)
+
+
+def error_columns(threshold: float | Column = ALERT_THRESHOLD) -> list[Column]:
+    """Aggregates with every error and alert count that a report needs."""
     e = residual()
-    return pairs.groupBy(*keys).agg(
+    return [
         F.count(F.lit(1)).alias("n"),
         rmse_expr(e).alias("rmse"),
         mae_expr(e).alias("mae"),
         r2_expr(F.col("y"), e).alias("r2"),
         F.avg(e).alias("bias"),
         *[c.alias(k) for k, c in confusion_exprs(threshold=threshold).items()],
-    )
+    ]
+
+
+def baseline_column() -> Column:
+    return rmse_expr(residual(pred="base")).alias("rmse_baseline")
+
+
+def whole_and_parts(rows: DataFrame, key: str, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """The error summary of each value of ``key``, and of all rows together (``whole``), from one pass."""
+    return rows.rollup(key).agg((F.grouping(key) == 1).alias("whole"), *error_columns(threshold), baseline_column())
+
+
+def error_summary(pairs: DataFrame, keys: list[str], threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """One aggregation with every error and alert count a report needs."""
+    return pairs.groupBy(*keys).agg(*error_columns(threshold))
 
 
 def per_series_table(pairs: DataFrame, keys: list[str], threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """The per-series error and alert table: RMSE, R2, MAE, F1_Bad, Recall_Bad, n_samples, pct_bad."""
-    s = error_summary(pairs, keys, threshold)
+    return series_table(error_summary(pairs, keys, threshold), keys)
+
+
+def series_table(errors: DataFrame, keys: list[str]) -> DataFrame:
+    """The table of ``per_series_table`` from an error summary."""
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
-    return s.select(
+    return errors.select(
         *keys,
         F.col("rmse").alias("RMSE"),
         F.col("r2").alias("R2"),
@@ -116,7 +132,11 @@ def classification_report(pairs: DataFrame, keys: list[str], threshold: float =
     Undefined ratios are 0; both classes always appear. One confusion-count
     aggregation per group, expanded to five rows.
     """
-    c = pairs.groupBy(*keys).agg(*[v.alias(k) for k, v in confusion_exprs(threshold=threshold).items()])
+    return class_report(pairs.groupBy(*keys).agg(*[v.alias(k) for k, v in confusion_exprs(threshold=threshold).items()]), keys)
+
+
+def class_report(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """The report of ``classification_report`` from the four alert counts of each group."""
     tp, fp, fn, tn = (F.col(k).cast("double") for k in ("tp", "fp", "fn", "tn"))
     total = tp + fp + fn + tn
 
@@ -152,7 +172,7 @@ def classification_report(pairs: DataFrame, keys: list[str], threshold: float =
         row("macro avg", (gp + up) / 2, (gr + ur) / 2, (gf + uf) / 2, total),
         row("weighted avg", weighted(gp, up), weighted(gr, ur), weighted(gf, uf), total),
     )
-    return c.select(*keys, F.inline(rows))
+    return counts.select(*keys, F.inline(rows))
 
 
 # External forecasts.

@@ -130,11 +130,15 @@ def evaluate_model_forecast(spark: SparkSession, tables_dir: str, out_dir: str |
     folder = out_dir or job_folder(spark, "evaluate_model_forecast", tables_dir)
     predictions = test_predictions(spark, tables_dir)
     write_table(predictions, os.path.join(folder, "test_predictions"))
-    rows = read_stored(spark, os.path.join(folder, "test_predictions"), predictions.schema)  # every report reads these
-    summary = evaluate.headline_metrics(rows, [], threshold)
+    rows = read_stored(spark, os.path.join(folder, "test_predictions"), predictions.schema)
+    # one pass over the predictions; the reports read its few rows
+    found = evaluate.whole_and_parts(rows, KEY, threshold)
+    write_table(found, os.path.join(folder, "errors"))
+    errors = read_stored(spark, os.path.join(folder, "errors"), found.schema)
+    summary = evaluate.headline(errors.filter("whole"), [])
     write_table(summary, os.path.join(folder, "summary"))
-    write_table(evaluate.classification_report(rows, [], threshold), os.path.join(folder, "class_report"))
-    write_table(evaluate.per_series_table(rows, [KEY], threshold), os.path.join(folder, "per_station"))
+    write_table(evaluate.class_report(errors.filter("whole"), []), os.path.join(folder, "class_report"))
+    write_table(evaluate.series_table(errors.filter("NOT whole"), [KEY]), os.path.join(folder, "per_station"))
     return spark.read.schema(summary.schema).parquet(os.path.join(folder, "summary"))
 
 

@@ -69,3 +69,20 @@ def test_class_report_matches_brute_force(spark):
         prec, rec = tp / pp, tp / ap
         assert rep[label].precision == pytest.approx(prec) and rep[label].recall == pytest.approx(rec)
         assert rep[label].f1 == pytest.approx(2 * prec * rec / (prec + rec)) and rep[label].support == ap
+
+
+def test_reports_from_one_pass_equal_their_own_aggregations(spark):
+    rows = [(k, 30.0 + i, 30.0 + i * 1.1, None if i == 3 else 33.0) for i in range(12) for k in (1, 2, None)][:-4]
+    df = spark.createDataFrame(rows, "station_id long, y double, pred double, base double")
+    errors = evaluate.whole_and_parts(df, "station_id")
+    whole, parts = errors.filter("whole"), errors.filter("NOT whole")
+
+    def same(a, b):
+        a, b = (sorted(map(tuple, x.collect()), key=str) for x in (a, b))
+        assert len(a) == len(b)
+        for x, y in zip(a, b, strict=True):
+            assert x == pytest.approx(y, nan_ok=True)
+
+    same(evaluate.headline(whole, []), evaluate.headline_metrics(df, []))
+    same(evaluate.class_report(whole, []), evaluate.classification_report(df, []))
+    same(evaluate.series_table(parts, ["station_id"]), evaluate.per_series_table(df, ["station_id"]))
