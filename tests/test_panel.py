@@ -112,3 +112,9 @@ def test_interpolation_ignores_row_order(spark, reverse):
 def test_city_tags_lose_all_outer_white_space(spark):
     tags = spark.createDataFrame([("\t New York\n",)], "city string")
     assert tags.select(panel.normalized_city("city")).first()[0] == "new york"
+
+
+def test_readings_move_once_to_be_repaired(spark, capsys):
+    panel.repaired_panel(readings_df(spark, []), stations_df(spark, [])).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Union") < plan.index("Exchange")  # readings and grid are brought together by station, and stay there
