@@ -90,3 +90,22 @@ def test_batch_size_holds_for_many_rows(spark, scratch_dir, monkeypatch):
     assert len(cut.blocks) == 4 and len(cut) == len(batches)
     visited = [sorted(g.matrix.tobytes() for g in b.shuffled(np.random.default_rng(0))) for b in (batches, cut)]
     assert visited[0] == visited[1]
+
+
+def test_steps_combined_ahead_equal_steps_taken_in_turn(spark, scratch_dir, monkeypatch):
+    columns = ("id AS station_id", "timestamp_seconds(id) AS ts", "array(sin(id), cos(3 * id)) AS x_scaled", "2 * sin(id) + 0.5 AS y_scaled", "if(id < 900, 'train', 'val') AS split")
+    prepared = SimpleNamespace(model_data=lambda: spark.range(1000).selectExpr(*columns), d=2)
+    monkeypatch.setattr(training, "BATCHES_PER_BLOCK", 40)
+    monkeypatch.setattr(ridge, "EPOCHS_AHEAD", 2)
+    batches, val = training.minibatch_grams(prepared, 9, seed=1, folder=scratch_dir)
+    assert len(batches.blocks) == 3
+    result = ridge.minibatch_descent(batches, val, 0.01, 0.02, 3, 5, 0.0, seed=7)
+
+    beta, b = np.random.default_rng(7).normal(0.0, 0.01, 2), 0.0
+    for epoch in range(3):
+        for at in ridge.visiting_order(3, 7, epoch):
+            block = batches.block(batches.blocks[at])
+            for i in ridge.visiting_order(len(block), 7, epoch, batches.blocks[at] + 1):
+                gb, gi = ridge.gradient(block[i], beta, b, 0.01)
+                beta, b = beta - 0.02 * gb, b - 0.02 * gi
+        assert result.history[epoch].val_loss == pytest.approx(ridge.mse(val, beta, b), rel=1e-9)
