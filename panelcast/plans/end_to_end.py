@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from panelcast.config import KEY
 from panelcast.operators import diagnostics, evaluate, persistence
 from panelcast.operators.features import build_features
+from panelcast.operators.lowess import lowess
 from panelcast.plans import diagnostics as diag_jobs
 from panelcast.plans import ingest, training
 from panelcast.plans.evaluation import pairs
@@ -81,7 +82,7 @@ def forecast_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str | Non
         stored.weights(spark).filter(F.col("position") >= 0).withColumn("model_id", F.lit(0).cast("bigint"))
     )
     written["recent_alert_window"] = diagnostics.recent_alerts(persistence.persistence_forecast(panel))
-    written["residual_lowess"] = diagnostics.lowess(rows.withColumn("model", F.lit("ridge")))
+    written["residual_lowess"] = lowess(rows.withColumn("model", F.lit("ridge")))
     written["forecast_pairs"] = pairs(spark, tables_dir)
 
     manifest = diag_jobs.write_diagnostics(spark, written, os.path.join(folder, "reports"))

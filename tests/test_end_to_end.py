@@ -25,7 +25,7 @@ def test_a_stopped_run_goes_on_from_its_last_finished_stage(spark, sf0001, scrat
     stored = {name: changes(os.path.join(scratch_dir, name)) for name in ("cache", "feed", "features")}
     manifest = {r.table: r for r in end_to_end.forecast_end_to_end(spark, sf0001, scratch_dir).collect()}
     assert stored == {name: changes(os.path.join(scratch_dir, name)) for name in stored}
-    assert {"cache/panel", "feed/panel", "features", "test_predictions", "model/weights", "model/vocabulary", "summary"} <= set(manifest)
+    assert {"cache/panel", "feed/panel", "features", "test_predictions", "model/weights", "model/vocabulary", "summary", "residual_lowess"} <= set(manifest)
     assert all(read_stored(spark, r.path).count() == r.rows for r in manifest.values())
     assert manifest["features"].rows == manifest["cache/panel"].rows
     summary = read_stored(spark, manifest["summary"].path).first()
