@@ -118,3 +118,9 @@ def test_readings_move_once_to_be_repaired(spark, capsys):
     panel.repaired_panel(readings_df(spark, []), stations_df(spark, [])).explain()
     plan = capsys.readouterr().out
     assert plan.index("Union") < plan.index("Exchange")  # readings and grid are brought together by station, and stay there
+
+
+def test_measures_of_a_series_are_handed_over_as_one_array(spark, capsys):
+    panel.interpolate_linear(series_df(spark, [1, None, 3])).explain()
+    handed = capsys.readouterr().out.split("fill(")[1].split(")")[0]
+    assert "_values" in handed and "pm2_5" not in handed
