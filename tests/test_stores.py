@@ -41,6 +41,13 @@ def test_a_clean_load_empties_the_quarantine_of_its_stations(spark, scratch_dir)
     assert [(r.station_id, r.reason) for r in kept.collect()] == [(2, "off_hour")]
 
 
+def test_loading_a_panel_does_not_open_its_quarantine(spark, sf0001, scratch_dir, monkeypatch):
+    opened = []
+    monkeypatch.setattr(ingest, "read_stored", lambda session, path, *schema: opened.append(os.path.basename(path)) or read_stored(session, path, *schema))
+    ingest.load_panel_cache(spark, sf0001, scratch_dir)
+    assert opened == ["panel"] and os.path.isdir(os.path.join(scratch_dir, "quarantine"))
+
+
 def test_scaler_and_model_round_trip(spark, sf0001, scratch_dir):
     stats = training.scaler_store_roundtrip(spark, sf0001, scratch_dir)
     p = training.prepare_data(spark, sf0001)
