@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from panelcast.config import CITY, SCALER_STD_FLOOR, TARGET, TIME, FeatureSpec, Span
 from panelcast.functions.time import utc_date
 from panelcast.operators import evaluate, prepare, ridge
-from panelcast.operators.features import series_window
 from panelcast.operators.ridge import Gram
 from panelcast.plans.training import Prepared, _run_configs, prepare_data, prepared_features, split_grams
 from panelcast.sources.tables import read_table
@@ -144,7 +143,7 @@ def run_config_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = []
     for (tz, lags, windows, _, _, train_ratio, val_ratio, reference), configs in alike.items():
         spec, span = FeatureSpec(lags, windows, tz), Span.of_micros(*edges[configs[0]["run_id"]])
-        table = prepared_features(spark, tables_dir, spec, span).withColumn("base", F.lag(TARGET, 1).over(series_window()))
+        table = prepared_features(spark, tables_dir, spec, span, {"base": 1})
         p = prepare_data(spark, tables_dir, spec, reference, train_ratio, val_ratio, span, table)
         grams = split_grams(p)
         models = {c["run_id"]: ridge.closed_form(grams["train"], c["alpha"]) for c in configs}

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_REFERENCE_CITY, HOUR_MICROS, KEY, SCALER_STD_FLOOR, TARGET, TIME, FeatureSpec, Span, model_feature_columns
 from panelcast.operators import prepare, ridge
-from panelcast.operators.features import series_window
 from panelcast.operators.ridge import Gram
 from panelcast.plans.experiments import moments, refit
 from panelcast.plans.training import prepared_features, station_city_keys
@@ -73,9 +72,8 @@ def forecast_next_day(
     an input has no forecast. Weights and forecasts are stored.
     """
     folder = out_dir or job_folder(spark, "forecast_next_day", tables_dir)
-    w = series_window()
-    later = F.array(*[F.lead(TARGET, h).over(w) for h in range(1, horizons + 1)])
-    table = prepared_features(spark, tables_dir, spec, span).withColumns({"later": later, "is_last": F.lead(TIME).over(w).isNull()})
+    ahead = {f"later_{h}": -h for h in range(1, horizons + 1)}
+    table = prepared_features(spark, tables_dir, spec, span, ahead).withColumns({"later": F.array(*ahead), "is_last": F.unix_micros(TIME) == span.end_micros})
     vocabulary = prepare.collect_vocabulary(prepare.city_vocabulary_table(station_city_keys(spark, tables_dir), reference), reference)
     names = model_feature_columns(spec)
     rows = prepare.complete_rows(table, names).withColumns(vocabulary.dummies())
