@@ -12,7 +12,10 @@ shuffle.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,6 +73,32 @@ def histogram(pairs: DataFrame, group: str = "model", bins: int = 60) -> DataFra
     )
 
 
+def _kernel_sums(points: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Per task, each group's sum of kernels at every point, from rows (group, residual, least, greatest, bandwidth)."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[object, np.ndarray] = {}
+        kind = None
+        for batch in batches:
+            names, kind = batch.column(0).dictionary_encode(), batch.schema.field(0).type
+            codes = names.indices.to_numpy(zero_copy_only=False)
+            e, lo, hi, h = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(1, 5))
+            there = batch.column(1).is_valid().to_numpy(zero_copy_only=False)
+            for code, name in enumerate(names.dictionary.to_pylist()):
+                at = np.flatnonzero(codes == code)
+                first, total = at[0], sums.setdefault(name, np.zeros(points))
+                x = lo[first] + np.arange(points) * (hi[first] - lo[first]) / (points - 1)
+                if h[first] > 0:
+                    values = e[at[there[at]]]
+                    for i in range(points):
+                        z = (x[i] - values) / h[first]
+                        total[i] += np.exp(-0.5 * z * z).sum()
+        for name, total in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([name] * points, kind), pa.array(range(points), pa.int32()), pa.array(total)], names=["g", "k", "s"])
+
+    return add
+
+
 def kde(pairs: DataFrame, group: str = "model", points: int = 200) -> DataFrame:
     """Gaussian kernel density at ``points`` points from min to max, Scott bandwidth, every pair counted."""
     e = _e()
@@ -79,13 +108,10 @@ def kde(pairs: DataFrame, group: str = "model", points: int = 200) -> DataFrame:
         F.max(e).alias("_hi"),
         (F.stddev_samp(e) * F.pow(F.count(F.lit(1)).cast("double"), F.lit(-0.2))).alias("_h"),
     )
-    rows = pairs.select(group, e.alias("_e")).join(stats, group)
-    k = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k")
-    spread = rows.select(group, "_e", "_lo", "_hi", "_h", k)
-    x = F.col("_lo") + F.col("k") * (F.col("_hi") - F.col("_lo")) / F.lit(float(points - 1))
+    rows = pairs.select(group, e.cast("double").alias("_e")).join(stats, group).select(group, "_e", "_lo", "_hi", "_h")
+    kind = pairs.schema[group].dataType.simpleString()
+    sums = rows.mapInArrow(_kernel_sums(points), f"g {kind}, k int, s double").groupBy(F.col("g").alias(group), "k").agg(F.sum("s").alias("_s"))
     h = F.nullif(F.col("_h"), F.lit(0.0))  # equal values have no density
-    z = (x - F.col("_e")) / h
-    sums = spread.groupBy(group, "k").agg(F.sum(F.exp(-(z * z) / F.lit(2.0))).alias("_s"))
     out = sums.join(stats, group)
     x_out = F.col("_lo") + F.col("k") * (F.col("_hi") - F.col("_lo")) / F.lit(float(points - 1))
     dens = F.col("_s") / (F.col("_n") * h * F.lit(SQRT_2PI))

@@ -45,10 +45,15 @@ BATCHES_PER_BLOCK = 2_048
 _LAST_PERSISTED: list[DataFrame] = []
 
 
-def _persist_latest(df: DataFrame) -> DataFrame:
-    """Persist ``df`` and release the table persisted by the previous preparation."""
+def _release_latest() -> None:
+    """Release the table persisted by the last preparation, once nothing reads it any more."""
     while _LAST_PERSISTED:
         _LAST_PERSISTED.pop().unpersist()
+
+
+def _persist_latest(df: DataFrame) -> DataFrame:
+    """Persist ``df`` and release the table persisted by the previous preparation."""
+    _release_latest()
     _LAST_PERSISTED.append(df.persist(StorageLevel.MEMORY_AND_DISK))
     return df
 
@@ -239,6 +244,7 @@ def ridge_full_batch_descent(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _descent_per_run(spark: SparkSession, tables_dir: str) -> list[tuple]:
     p = prepare_data(spark, tables_dir)
     grams = split_grams(p)
+    _release_latest()
     out = []
     for cfg in _run_configs(spark, tables_dir):
         res = ridge.full_batch_descent(grams["train"], grams["val"], cfg["alpha"], cfg["learning_rate"], cfg["max_epochs"], cfg["patience"], cfg["tol"])

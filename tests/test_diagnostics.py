@@ -87,3 +87,13 @@ def test_recent_alerts(spark):
 def test_kde_of_equal_residuals_has_no_density(spark):
     out = diagnostics.kde(_pairs(spark, [1] * 5, [2] * 5)).collect()
     assert len(out) == 200 and all(r.density is None for r in out)
+
+
+def test_kde_moves_one_row_for_each_group_and_point(spark):
+    """Kernels are summed in tasks: no row is repeated for every point of the curve."""
+    rows = [("m", 0.0, p) for p in (1.0, 2.0, 4.0, None)]
+    out = diagnostics.kde(spark.createDataFrame(rows, "model string, y double, pred double"))
+    assert "Generate" not in out._jdf.queryExecution().executedPlan().toString()
+    e, h = np.array([1.0, 2.0, 4.0]), np.std([1, 2, 4], ddof=1) * 4**-0.2
+    first = out.orderBy("k").first()
+    assert first.density == pytest.approx(np.exp(-(((1 - e) / h) ** 2) / 2).sum() / (4 * h * math.sqrt(2 * math.pi)))
