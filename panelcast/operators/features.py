@@ -97,21 +97,18 @@ def _rolling(series: pa.Array, windows: tuple[int, ...]) -> dict[str, pa.Array]:
     if series.null_count:
         return {f"pm25_roll_{kind}_{w}h": pa.nulls(n, series.type) if kind == "mean" else pa.array(np.zeros(n)) for w in windows for kind in ("mean", "std")}
     values, out = series.to_numpy(), {}
-    latest = np.r_[0.0, values[:-1]]
-    # sums of differences from the latest value, which stay exact if all values are near each other
-    off, squares, done = np.zeros(n), np.zeros(n), 0
-    for w in sorted(set(windows)):
-        for k in range(done + 1, min(w, n - 1) + 1):
-            d = values[:-k] - latest[k:]
-            off[k:] += d
-            squares[k:] += d * d
-        done = max(done, min(w, n - 1))
-        total, count = np.zeros(n), np.minimum(np.arange(n), w)
+    for w in windows:
+        total, mean, squares, count = np.zeros(n), np.zeros(n), np.zeros(n), np.minimum(np.arange(n), w)
+        # oldest value first, by the steps of Spark's own aggregates, so that both give the same digits
         for k in range(min(w, n - 1), 0, -1):
-            total[k:] += values[:-k]
+            value = values[:-k]
+            total[k:] += value
+            off = value - mean[k:]
+            step = off / (count[k:] - k + 1)
+            mean[k:] += step
+            squares[k:] += off * (off - step)
         out[f"pm25_roll_mean_{w}h"] = pa.array(total / np.maximum(count, 1), mask=count == 0)
-        variance = (squares - off * off / np.maximum(count, 1)) / np.maximum(count - 1, 1)
-        out[f"pm25_roll_std_{w}h"] = pa.array(np.where(count > 1, np.sqrt(variance), 0.0))
+        out[f"pm25_roll_std_{w}h"] = pa.array(np.sqrt(squares / np.maximum(count - 1, 1)))
     return out
 
 

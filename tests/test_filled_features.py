@@ -1,6 +1,5 @@
 """Features made while gaps are filled, against those of the filled panel."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from helpers import hour, reading, readings_df, stations_df
@@ -24,7 +23,7 @@ def test_same_features_as_windows_over_the_filled_panel(spark):
     assert len(a) == len(b) == 160
     for x, y in zip(a, b, strict=True):
         for c in expected.columns:
-            assert x[c] == (pytest.approx(y[c], rel=1e-9, abs=1e-12) if isinstance(y[c], float) else y[c]), (c, x.station_id, x.ts)
+            assert x[c] == y[c], (c, x.station_id, x.ts)
     later = filled.select("station_id", "ts", F.lead("pm2_5", 2).over(features.series_window()).alias("later")).orderBy("station_id", "ts")
     assert [r.later for r in a] == [r.later for r in later.collect()]
 
